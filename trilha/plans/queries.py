@@ -1,20 +1,491 @@
 """Ready-made queries over a folder of raw sources: ``query(spark, source_dir) -> DataFrame``.
 
-Each reads the raw tables of ``source_dir`` (one file per table, named after
-it) and returns a DataFrame. Queries whose job is to store a table write it
-under the warehouse that ``default_warehouse`` derives from the cluster's
-shared folder, then return what was stored.
+Each reads the tables of ``source_dir`` (one file per table, named after the
+table) and returns a DataFrame. Analyses are lazy plans from the raw files.
+Queries whose job is to store tables (bronze, silver, gold, the event
+consumer) write under the warehouse that ``default_warehouse`` derives from the
+cluster's shared folder, then return what they stored or a report of it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trilha.operators import events as E
+from trilha.operators import standardize as st
+from trilha.operators.parallelism import spread_partitions
+from trilha.operators.quality import gate_summary
 from trilha.plans import gold as G
+from trilha.plans import insights as I
+from trilha.plans import jobs as J
+from trilha.plans import preset as P
+from trilha.plans import quality_suite as QS
 from trilha.plans.tables import LiteracySources
+from trilha.sources import writers as W
+from trilha.sources.raw import source_path
+from trilha.sources.volume import layer_volume
+from trilha.sources.warehouse import BRONZE, GOLD, SILVER, STREAMING, Warehouse, default_warehouse
+from trilha.streaming import consumer as C
+from trilha.streaming.topic import read_topic
 
+RAW_TABLES = tuple(s.name for s in P.SOURCE_SPECS)
 
-def target_vs_result_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gap to the year's target, distance to the final target and band, per municipal result."""
-    t = LiteracySources(spark, source_dir)
+
+def _sources(source_dir: str) -> dict[str, str]:
+    return {name: source_path(source_dir, name) for name in RAW_TABLES}
+
+
+def _tables(spark: SparkSession, source_dir: str) -> LiteracySources:
+    return LiteracySources(spark, source_dir)
+
+
+def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    return default_warehouse(spark, source_dir)
+
+
+# ------------------------------------------------------------------ bronze and silver
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the five raw sources as bronze text tables; one report row per source."""
+    return J.ingest_bronze(spark, _sources(source_dir), _warehouse(spark, source_dir))
+
+
+def silver_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze then silver for the five sources; rows and repeated natural keys per table."""
+    wh = _warehouse(spark, source_dir)
+    J.ingest_bronze(spark, _sources(source_dir), wh)
+    return J.standardize_silver(spark, wh)
+
+
+def _silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    wh = _warehouse(spark, source_dir)
+    J.store_silver(t.silver(name), P.SPEC_BY_NAME[name], wh)
+    return J.read_silver(spark, wh, name)
+
+
+def silver_resultado_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed silver municipal results, stored in natural-key order."""
+    return _silver_table(spark, source_dir, "resultado_municipio")
+
+
+def silver_resultado_uf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed silver state results, stored in natural-key order."""
+    return _silver_table(spark, source_dir, "resultado_uf")
+
+
+def silver_meta_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed silver municipal targets, stored in natural-key order."""
+    return _silver_table(spark, source_dir, "meta_municipio")
+
+
+def silver_meta_uf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed silver state targets, stored in natural-key order."""
+    return _silver_table(spark, source_dir, "meta_uf")
+
+
+def silver_meta_brasil(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed silver national targets, stored in natural-key order."""
+    return _silver_table(spark, source_dir, "meta_brasil")
+
+
+def _integrated(spark: SparkSession, source_dir: str, name: str, df: DataFrame, key) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    W.write_counted(df, wh.path(SILVER, name), [F.asc_nulls_last(k) for k in key], (), "snappy")
+    return J.read_silver(spark, wh, name)
+
+
+def municipal_integration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal-network results matched to the trajectory of their year, stored as municipio_integrado."""
+    t = _tables(spark, source_dir)
+    return _integrated(spark, source_dir, P.MUNICIPAL_INTEGRATED, t.municipal_integrated,
+                       P.INTEGRATION_KEY_MUNICIPAL)
+
+
+def state_integration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Public-network state results matched to the trajectory of their year, stored as uf_integrado."""
+    t = _tables(spark, source_dir)
+    return _integrated(spark, source_dir, P.STATE_INTEGRATED, t.state_integrated, P.INTEGRATION_KEY_STATE)
+
+
+def unmapped_values(spark: SparkSession, source_dir: str, table: str = "resultado_municipio") -> DataFrame:
+    """Distinct raw network tokens of ``table`` that the network map does not recognise."""
+    return st.unmapped_values(_tables(spark, source_dir).text(table), P.NETWORK_COLUMN, P.NETWORK_MAP)
+
+
+def duplicate_key_count(spark: SparkSession, source_dir: str, table: str = "resultado_municipio") -> DataFrame:
+    """Natural keys of a silver table held by two or more rows, with their row counts."""
+    spec = P.SPEC_BY_NAME[table]
+    return st.duplicate_keys(_tables(spark, source_dir).silver(table), spec.key, "linhas")
+
+
+# ------------------------------------------------------------------ gold
+
+def _store_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    wh = _warehouse(spark, source_dir)
+    J.store_gold(df, name, wh)
+    return spark.read.parquet(wh.path(GOLD, name)).select(*df.columns)
+
+
+def municipal_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every municipal result with geography and the cut-off flag, stored as indicador_municipio."""
+    t = _tables(spark, source_dir)
+    return _store_gold(spark, source_dir, P.GOLD_MUNICIPAL_INDICATOR, G.municipal_indicator(t.results, t.dim()))
+
+
+def state_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published state rate beside the municipal mean, ranked per year, stored as indicador_uf."""
+    t = _tables(spark, source_dir)
+    df = G.state_indicator(t.results, t.state_results, t.dim())
+    return _store_gold(spark, source_dir, P.GOLD_STATE_INDICATOR, df)
+
+
+def target_vs_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap, status, distance to the final target and band, stored as meta_vs_resultado."""
+    t = _tables(spark, source_dir)
+    df = G.target_vs_result(t.municipal_integrated, t.dim())
+    return _store_gold(spark, source_dir, P.GOLD_TARGET_VS_RESULT, df)
+
+
+def temporal_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both trend years side by side with the change and trend, stored as evolucao_temporal."""
+    t = _tables(spark, source_dir)
+    return _store_gold(spark, source_dir, P.GOLD_TEMPORAL_EVOLUTION, G.temporal_evolution(t.results, t.dim()))
+
+
+def _refresh_silver(spark: SparkSession, source_dir: str) -> Warehouse:
+    wh = _warehouse(spark, source_dir)
+    J.ingest_bronze(spark, _sources(source_dir), wh)
+    J.standardize_silver(spark, wh)
+    J.integrate_silver(spark, wh)
+    return wh
+
+
+def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver, then write the four gold datasets from it; rows stored per dataset."""
+    wh = _refresh_silver(spark, source_dir)
+    return J.publish_gold(spark, wh, _tables(spark, source_dir).dim())
+
+
+def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sources to gold in one job, publishing gold only if no blocking check fails."""
+    return J.gated_refresh(spark, _sources(source_dir), _tables(spark, source_dir).dim(),
+                           _warehouse(spark, source_dir))
+
+
+def trend_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities per trend label, largest first."""
+    t = _tables(spark, source_dir)
+    return G.trend_distribution(G.temporal_evolution(t.results, t.dim()))
+
+
+def mean_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of the displayed municipal rate changes."""
+    t = _tables(spark, source_dir)
+    return G.mean_change(G.temporal_evolution(t.results, t.dim()))
+
+
+def state_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal-network results per year and id prefix: rows and rounded means."""
+    return G.state_rollup(_tables(spark, source_dir).results)
+
+
+def year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal-network rates and scores of both trend years, one row per municipality."""
+    return G.year_pivot(_tables(spark, source_dir).results)
+
+
+def network_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State, municipal and public-network rates side by side per year and municipality."""
+    return G.network_pivot(_tables(spark, source_dir).results)
+
+
+def coverage_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States with published targets but no published result."""
+    t = _tables(spark, source_dir)
+    return G.coverage_gap(t.state_targets, t.state_results)
+
+
+def integration_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, unmatched rows and rows with a status, for municipalities and states."""
+    t = _tables(spark, source_dir)
+    return G.integration_summary(t.municipal_integrated, t.state_integrated)
+
+
+def attainment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of comparable rows that met their target, per level."""
+    t = _tables(spark, source_dir)
+    return G.attainment_rate(t.municipal_integrated, t.state_integrated)
+
+
+# ------------------------------------------------------------------ quality
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every quality check over the silver and integrated tables, one row per check."""
+    t = _tables(spark, source_dir)
+    return QS.quality_report(t.results, t.state_results, t.targets, t.state_targets, t.national_targets,
+                             t.municipal_integrated, t.state_integrated)
+
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the quality report and whether gold may be published."""
+    return gate_summary(quality_report(spark, source_dir))
+
+
+def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return QS.unique_key_checks({
+        "resultado_municipio": t.results, "resultado_uf": t.state_results, "meta_municipio": t.targets,
+        "meta_uf": t.state_targets, "meta_brasil": t.national_targets,
+        P.MUNICIPAL_INTEGRATED: t.municipal_integrated, P.STATE_INTEGRATED: t.state_integrated,
+    })
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    t = _tables(spark, source_dir)
+    return (
+        run_checks(t.results, QS.not_null_result_checks(P.RESULT_MUNICIPAL))
+        .unionByName(run_checks(t.state_results, QS.not_null_result_checks(P.RESULT_STATE)))
+        .unionByName(run_checks(t.targets, QS.not_null_target_checks(P.TARGET_MUNICIPAL)))
+        .unionByName(run_checks(t.state_targets, QS.not_null_target_checks(P.TARGET_STATE)))
+    )
+
+
+def _results_check(spark: SparkSession, source_dir: str, *checks) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    return run_checks(_tables(spark, source_dir).results, list(checks))
+
+
+def profile_null_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_check(spark, source_dir, QS.profile_check())
+
+
+def check_id_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_check(spark, source_dir, QS.id_length_check())
+
+
+def check_id_digits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_check(spark, source_dir, QS.id_digits_check())
+
+
+def check_known_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_check(spark, source_dir, QS.known_codes_check())
+
+
+def check_max_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _results_check(spark, source_dir, QS.max_cardinality_check())
+
+
+def check_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    t = _tables(spark, source_dir)
+    return run_checks(t.results, [QS.rate_range_check(P.RESULT_MUNICIPAL.name)]).unionByName(
+        run_checks(t.state_results, [QS.rate_range_check(P.RESULT_STATE.name)]))
+
+
+def check_score_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    t = _tables(spark, source_dir)
+    return run_checks(t.results, [QS.score_range_check(P.RESULT_MUNICIPAL.name)]).unionByName(
+        run_checks(t.state_results, [QS.score_range_check(P.RESULT_STATE.name)]))
+
+
+def _integrated_check(spark: SparkSession, source_dir: str, prefix: str) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    checks = [c for c in QS.integrated_checks() if c.teste.startswith(prefix + ":")]
+    return run_checks(_tables(spark, source_dir).municipal_integrated, checks)
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _integrated_check(spark, source_dir, "check_orphans")
+
+
+def check_comparable_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _integrated_check(spark, source_dir, "check_comparable_exists")
+
+
+def check_attainment_plausible(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _integrated_check(spark, source_dir, "check_attainment_plausible")
+
+
+def check_gap_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _integrated_check(spark, source_dir, "check_gap_recomputed")
+
+
+def check_status_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _integrated_check(spark, source_dir, "check_status_filled")
+
+
+def check_result_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return QS.result_coverage(t.state_results, t.state_targets)
+
+
+def check_target_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    from trilha.operators.quality import run_checks
+
+    return run_checks(_tables(spark, source_dir).state_targets, [QS.target_coverage_check()])
+
+
+def check_aggregate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QS.envelope(_tables(spark, source_dir).results)
+
+
+def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return QS.reconciliation(t.results, t.targets)
+
+
+# ------------------------------------------------------------------ storage reports
+
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land bronze, then report rows, columns, sizes, layout and size reduction per table."""
+    wh = _warehouse(spark, source_dir)
+    J.ingest_bronze(spark, _sources(source_dir), wh)
+    return J.load_report(spark, _sources(source_dir), wh)
+
+
+def layer_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh bronze and silver, then count Parquet files and kilobytes per stored layer."""
+    wh = _refresh_silver(spark, source_dir)
+    return layer_volume(spark, {layer: wh.layer(layer) for layer in (BRONZE, SILVER, GOLD)})
+
+
+# ------------------------------------------------------------------ further analyses
+
+def approx_distinct_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.approx_distinct_municipalities(_tables(spark, source_dir).results)
+
+
+def approx_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return I.approx_rate_quantiles(t.results, t.dim())
+
+
+def national_target_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.national_target_path(_tables(spark, source_dir).national_targets)
+
+
+def target_trajectory_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.target_trajectory_long(_tables(spark, source_dir).targets)
+
+
+def target_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.target_revision(_tables(spark, source_dir).targets)
+
+
+def _target_vs_result_plan(t: LiteracySources) -> DataFrame:
     return G.target_vs_result(t.municipal_integrated, t.dim())
+
+
+def attainment_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.attainment_by_state(_target_vs_result_plan(_tables(spark, source_dir)))
+
+
+def band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.band_distribution(_target_vs_result_plan(_tables(spark, source_dir)))
+
+
+def cutoff_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return I.cutoff_share_by_state(G.municipal_indicator(t.results, t.dim()))
+
+
+def proficiency_levels_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return I.proficiency_levels_by_state(G.municipal_indicator(t.results, t.dim()))
+
+
+def orphan_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.orphan_municipalities(_tables(spark, source_dir).municipal_integrated)
+
+
+def _state_indicator_plan(t: LiteracySources) -> DataFrame:
+    return G.state_indicator(t.results, t.state_results, t.dim())
+
+
+def published_vs_municipal_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.published_vs_municipal_gap(_state_indicator_plan(_tables(spark, source_dir)))
+
+
+def state_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.state_rank_change(_state_indicator_plan(_tables(spark, source_dir)))
+
+
+# ------------------------------------------------------------------ events
+
+def _topic_path(source_dir: str) -> str:
+    return source_path(source_dir, P.EVENT_TOPIC_TABLE)
+
+
+def _classified_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.classify(spread_partitions(read_topic(spark, _topic_path(source_dir))))
+
+
+def event_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every topic line as blank, accepted, or rejected with its first failing reason."""
+    return _classified_topic(spark, source_dir).select("posicao", "estado", "motivo")
+
+
+def event_reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.event_reject_reasons(_classified_topic(spark, source_dir))
+
+
+def event_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.event_duplicate_ids(_classified_topic(spark, source_dir))
+
+
+def _consumer_layout(spark: SparkSession, source_dir: str, name: str) -> C.ConsumerLayout:
+    return C.ConsumerLayout(_warehouse(spark, source_dir).path(STREAMING, name))
+
+
+def _consumed(spark: SparkSession, source_dir: str) -> C.ConsumerLayout:
+    layout = _consumer_layout(spark, source_dir, "consumidor")
+    return C.consume(spark, _topic_path(source_dir), layout, track_latest=True)
+
+
+def event_consumer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic as a stream (resuming), and return the accepted-event table."""
+    return C.read_events(spark, _consumed(spark, source_dir))
+
+
+def event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and return the quarantined lines."""
+    return C.read_quarantine(spark, _consumed(spark, source_dir))
+
+
+def event_ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and summarise what the consumer has read."""
+    return C.ingest_summary(spark, _consumed(spark, source_dir))
+
+
+def latest_event_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and return the latest accepted rate per municipality."""
+    return C.current_rates(spark, _consumed(spark, source_dir))
+
+
+def event_rate_vs_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest event-reported rate per municipality against its 2024 municipal-network result."""
+    rates = latest_event_rate(spark, source_dir)
+    return I.event_rate_vs_result(rates, G.year_pivot(_tables(spark, source_dir).results))
+
+
+def event_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reread the whole topic into a fresh namespace; earlier namespaces are kept."""
+    root = _warehouse(spark, source_dir).path(STREAMING, "releituras")
+    layout = C.consume(spark, _topic_path(source_dir), C.replay_layout(root))
+    return C.read_events(spark, layout)
+
+
+def event_bounded_batches(spark: SparkSession, source_dir: str, events_per_file: int = 10) -> DataFrame:
+    """Consume the topic with at most ``events_per_file`` events per output file; rows per file."""
+    layout = _consumer_layout(spark, source_dir, f"consumidor_ate_{events_per_file}_por_arquivo")
+    C.consume(spark, _topic_path(source_dir), layout, max_events_per_file=events_per_file)
+    return C.event_files(spark, layout)

@@ -9,6 +9,7 @@ executor sees the same storage and nothing lands on a machine-local disk.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).
-    Raises if neither is set, rather than falling back to a local disk.
+    When neither is set, a single-machine session (``local`` master) gets a
+    fresh temporary folder, since its one JVM is the whole cluster; any other
+    master raises, because a machine-local folder would not be shared.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return value.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="trilha-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
