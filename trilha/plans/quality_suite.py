@@ -126,7 +126,10 @@ def integrated_checks() -> list[Check]:
         "invariante", f"check_attainment_plausible:{name}", ERROR,
         {"met": Q.count_rows_if(s == P.STATUS_MET), "n": Q.count_rows_if(comparable)},
         lambda m: m["met"],
-        lambda m: (m["met"] * 100.0 / m["n"] > 0) & (m["met"] * 100.0 / m["n"] < 100),
+        lambda m: F.coalesce(
+            (F.try_divide(m["met"] * 100.0, m["n"]) > 0) & (F.try_divide(m["met"] * 100.0, m["n"]) < 100),
+            F.lit(False),
+        ),
         lambda m: F.format_string("%.1f%% of %d comparable rows met their target",
                                   F.try_divide(m["met"] * 100.0, m["n"]), m["n"]),
         emit=lambda m: m["n"] > 0,
