@@ -3,6 +3,8 @@
 Each ``<query>.sql`` file holds the final SELECT of one query; ``common.sql``
 holds the shared CTEs that rebuild the silver, integrated and gold tables
 from the raw tables, which must be registered as views named after them.
+Queries under ``open/`` return columns whose values are open by design (the
+audit columns of a load), so their SQL states every other column only.
 """
 
 from __future__ import annotations
@@ -10,16 +12,22 @@ from __future__ import annotations
 from importlib import resources
 
 
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
+def _folder():
+    return resources.files(__package__)
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name to full SQL text (shared CTEs followed by the query's SELECT)."""
+def _collect(folder, common: str) -> dict[str, str]:
     out = {}
-    folder = resources.files(__package__)
-    common = _read("common.sql") if folder.joinpath("common.sql").is_file() else ""
     for entry in sorted(folder.iterdir(), key=lambda e: e.name):
-        if entry.name.endswith(".sql") and entry.name != "common.sql":
+        if entry.is_file() and entry.name.endswith(".sql") and entry.name != "common.sql":
             out[entry.name[:-4]] = common + "\n" + entry.read_text(encoding="utf-8")
     return out
+
+
+def reference_sql(include_open: bool = False) -> dict[str, str]:
+    """Query name to full SQL text (shared CTEs followed by the query's SELECT)."""
+    common = _folder().joinpath("common.sql").read_text(encoding="utf-8")
+    out = _collect(_folder(), common)
+    if include_open:
+        out.update(_collect(_folder().joinpath("open"), common))
+    return out
