@@ -9,8 +9,10 @@ itself never passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,19 @@ REFRESH_REPORT = T.StructType([
 ])
 
 
+def in_parallel(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent table jobs concurrently from driver threads; results in task order.
+
+    Tables of one layer do not depend on each other, so their Spark jobs can
+    share the cluster instead of queueing; with small tables most of a job's
+    time is planning and scheduling, which then overlaps.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
     obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -84,27 +99,35 @@ def ingest_bronze(spark: SparkSession, sources: Mapping[str, str], warehouse: Wa
 
     Columns: tabela, linhas, colunas, particionada, carregada.
     """
-    rows = [ingest_source(spark, name, path, warehouse, ingested_at) for name, path in sources.items()]
+    rows = in_parallel([
+        (lambda n=name, p=path: ingest_source(spark, n, p, warehouse, ingested_at)) for name, path in sources.items()
+    ])
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
 def read_bronze(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame | None:
-    """A bronze table with every column as text, partition column included."""
+    """A bronze table with every column as text, partition column included; None if absent.
+
+    Partition discovery would type a year directory as a number, so the
+    table is read with an all-text schema taken from its own footers.
+    """
     path = warehouse.path(BRONZE, name)
-    files = file_sizes(spark, path)
-    if files is None:
-        return None
-    inferred = spark.read.parquet(path).schema
+    try:
+        inferred = spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in inferred.fields])
     return spark.read.schema(text_schema).parquet(path)
 
 
 # ---------------------------------------------------------------- silver
 
-def store_silver(df: DataFrame, spec: P.TableSpec, warehouse: Warehouse) -> int:
+def store_silver(df: DataFrame, spec: P.TableSpec, warehouse: Warehouse, expected_rows: int | None = None) -> int:
     """Write one silver table in natural-key order (nulls last); returns rows written."""
     order = S.silver_order(spec, df.columns)
-    return W.write_counted(df, warehouse.path(SILVER, spec.name), order, (), "snappy")
+    return W.write_counted(df, warehouse.path(SILVER, spec.name), order, (), "snappy", expected_rows)
 
 
 def read_silver(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
@@ -125,37 +148,48 @@ def duplicate_count(df: DataFrame, key) -> int:
     return int(duplicate_row_count(df, key).first()[0])
 
 
-def standardize_silver(spark: SparkSession, warehouse: Warehouse,
-                       specs=P.SOURCE_SPECS) -> DataFrame:
+def standardize_silver(spark: SparkSession, warehouse: Warehouse, specs=P.SOURCE_SPECS,
+                       row_counts: Mapping[str, int] | None = None,
+                       count_duplicates: bool = True) -> DataFrame:
     """Bronze to silver for each spec; a missing bronze table is reported and skipped.
 
-    Columns: tabela, linhas (rows written), chaves_duplicadas.
+    ``row_counts`` (bronze rows per table, when the caller knows them) choose
+    the sort strategy of each write without another pass. Columns: tabela,
+    linhas (rows written), chaves_duplicadas (null when not counted).
     """
-    rows = []
-    for spec in specs:
+    def one(spec: P.TableSpec) -> tuple:
         bronze = read_bronze(spark, warehouse, spec.name)
         if bronze is None:
-            rows.append((spec.name, None, None))
-            continue
-        written = store_silver(S.standardize_source(bronze, spec), spec, warehouse)
-        dups = duplicate_count(read_silver(spark, warehouse, spec.name), spec.key)
-        rows.append((spec.name, written, dups))
+            return (spec.name, None, None)
+        expected = (row_counts or {}).get(spec.name)
+        if expected is None:
+            expected = bronze.count()
+        written = store_silver(S.standardize_source(bronze, spec), spec, warehouse, expected)
+        dups = duplicate_count(read_silver(spark, warehouse, spec.name), spec.key) if count_duplicates else None
+        return (spec.name, written, dups)
+
+    rows = in_parallel([(lambda s=spec: one(s)) for spec in specs])
     return spark.createDataFrame(rows, SILVER_REPORT)
 
 
-def integrate_silver(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
+def integrate_silver(spark: SparkSession, warehouse: Warehouse,
+                     row_counts: Mapping[str, int] | None = None) -> dict[str, int]:
     """Write municipio_integrado and uf_integrado from stored silver; rows written per table."""
     rd = _silver_reader(spark, warehouse)
+    counts = row_counts or {}
     out = {}
     plans = {
         P.MUNICIPAL_INTEGRATED: (S.integrate_municipal(rd(P.RESULT_MUNICIPAL.name), rd(P.TARGET_MUNICIPAL.name)),
-                                 P.INTEGRATION_KEY_MUNICIPAL),
+                                 P.INTEGRATION_KEY_MUNICIPAL, counts.get(P.RESULT_MUNICIPAL.name)),
         P.STATE_INTEGRATED: (S.integrate_state(rd(P.RESULT_STATE.name), rd(P.TARGET_STATE.name)),
-                             P.INTEGRATION_KEY_STATE),
+                             P.INTEGRATION_KEY_STATE, counts.get(P.RESULT_STATE.name)),
     }
-    for name, (df, key) in plans.items():
+    def one(name: str, df: DataFrame, key, expected) -> int:
         order = [F.asc_nulls_last(k) for k in key]
-        out[name] = W.write_counted(df, warehouse.path(SILVER, name), order, (), "snappy")
+        return W.write_counted(df, warehouse.path(SILVER, name), order, (), "snappy", expected)
+
+    written = in_parallel([(lambda n=n, v=v: one(n, *v)) for n, v in plans.items()])
+    out.update(zip(plans, written))
     return out
 
 
@@ -186,22 +220,67 @@ def gold_plans(spark: SparkSession, warehouse: Warehouse, dim: DataFrame) -> dic
     }
 
 
-def store_gold(df: DataFrame, name: str, warehouse: Warehouse) -> int:
+def gold_size_hints(row_counts: Mapping[str, int]) -> dict[str, int | None]:
+    """Upper bounds on each gold dataset's rows, from the silver row counts.
+
+    Every gold dataset has at most one row per municipal result, except the
+    target comparison, which has one per integrated row.
+    """
+    results = row_counts.get(P.RESULT_MUNICIPAL.name)
+    return {
+        P.GOLD_MUNICIPAL_INDICATOR: results,
+        P.GOLD_STATE_INDICATOR: results,
+        P.GOLD_TARGET_VS_RESULT: row_counts.get(P.MUNICIPAL_INTEGRATED),
+        P.GOLD_TEMPORAL_EVOLUTION: results,
+    }
+
+
+def store_gold(df: DataFrame, name: str, warehouse: Warehouse, expected_rows: int | None = None) -> int:
     """Write one gold dataset as ZSTD Parquet in its stated order, by year where stated."""
     order = [F.asc_nulls_last(c) if asc else F.desc_nulls_last(c) for c, asc in P.GOLD_ORDER[name]]
     parts = (P.PARTITION_COLUMN,) if P.GOLD_PARTITIONED[name] else ()
-    return W.write_counted(df, warehouse.path(GOLD, name), order, parts, "zstd")
+    return W.write_counted(df, warehouse.path(GOLD, name), order, parts, "zstd", expected_rows)
 
 
-def publish_gold(spark: SparkSession, warehouse: Warehouse, dim: DataFrame) -> DataFrame:
+def publish_gold(spark: SparkSession, warehouse: Warehouse, dim: DataFrame,
+                 row_counts: Mapping[str, int] | None = None) -> DataFrame:
     """Write the four gold datasets; columns tabela, linhas, particionada_por_ano."""
-    rows = [(name, store_gold(df, name, warehouse), P.GOLD_PARTITIONED[name])
-            for name, df in gold_plans(spark, warehouse, dim).items()]
+    hints = gold_size_hints(row_counts or {})
+    plans = gold_plans(spark, warehouse, dim)
+    written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse, hints.get(n))) for n, d in plans.items()])
+    rows = [(name, n, P.GOLD_PARTITIONED[name]) for name, n in zip(plans, written)]
     return spark.createDataFrame(rows, GOLD_REPORT)
 
 
 # ---------------------------------------------------------------- refresh
 
+def refresh_silver(spark: SparkSession, sources: Mapping[str, str], warehouse: Warehouse,
+                   ingested_at: str | None = None) -> tuple[list[tuple], dict[str, int]]:
+    """Bronze, silver and integrated tables, each layer's tables written concurrently.
+
+    Returns the (camada, tabela, linhas, publicada) rows and the rows stored
+    per table. A missing source raises ``MissingSourceError`` before silver.
+    Duplicate keys are not counted here: the quality report counts them.
+    """
+    report: list[tuple] = []
+    bronze = in_parallel([(lambda n=n, p=p: ingest_source(spark, n, p, warehouse, ingested_at))
+                          for n, p in sources.items()])
+    missing = [r[0] for r in bronze if not r[4]]
+    if missing:
+        raise MissingSourceError(f"missing raw sources: {', '.join(missing)}")
+    report += [(BRONZE, r[0], r[1], True) for r in bronze]
+    counts = {r[0]: r[1] for r in bronze}
+
+    specs = [P.SPEC_BY_NAME[n] for n in sources if n in P.SPEC_BY_NAME]
+    silver = standardize_silver(spark, warehouse, specs, counts, count_duplicates=False).collect()
+    report += [(SILVER, r["tabela"], r["linhas"], True) for r in silver]
+    counts.update({r["tabela"]: r["linhas"] for r in silver})
+    integrated = integrate_silver(spark, warehouse, counts)
+    report += [(SILVER, n, rows, True) for n, rows in integrated.items()]
+    counts.update(integrated)
+    return report, counts
+
+
 def gated_refresh(spark: SparkSession, sources: Mapping[str, str], dim: DataFrame, warehouse: Warehouse,
                   ingested_at: str | None = None,
                   max_municipalities: int = P.MAX_MUNICIPALITIES) -> DataFrame:
@@ -213,22 +292,15 @@ def gated_refresh(spark: SparkSession, sources: Mapping[str, str], dim: DataFram
     gold row of the report has ``publicada`` false and ``linhas`` null.
     Columns: camada, tabela, linhas, publicada.
     """
-    report: list[tuple] = []
-    bronze = [ingest_source(spark, n, p, warehouse, ingested_at) for n, p in sources.items()]
-    missing = [r[0] for r in bronze if not r[4]]
-    if missing:
-        raise MissingSourceError(f"missing raw sources: {', '.join(missing)}")
-    report += [(BRONZE, r[0], r[1], True) for r in bronze]
-
-    silver = standardize_silver(spark, warehouse, [P.SPEC_BY_NAME[n] for n in sources if n in P.SPEC_BY_NAME])
-    report += [(SILVER, r["tabela"], r["linhas"], True) for r in silver.collect()]
-    report += [(SILVER, n, rows, True) for n, rows in integrate_silver(spark, warehouse).items()]
+    report, counts = refresh_silver(spark, sources, warehouse, ingested_at)
 
     quality = stored_quality_report(spark, warehouse, max_municipalities)
     gate = gate_summary(quality).first()
     if gate["liberado"]:
-        for name, df in gold_plans(spark, warehouse, dim).items():
-            report.append((GOLD, name, store_gold(df, name, warehouse), True))
+        hints = gold_size_hints(counts)
+        plans = gold_plans(spark, warehouse, dim)
+        written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse, hints.get(n))) for n, d in plans.items()])
+        report += [(GOLD, name, rows, True) for name, rows in zip(plans, written)]
     else:
         report += [(GOLD, name, None, False) for name in P.GOLD_ORDER]
     return spark.createDataFrame(report, REFRESH_REPORT)

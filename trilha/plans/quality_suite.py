@@ -249,4 +249,5 @@ def quality_report(
     for p in parts[1:]:
         report = report.unionByName(p)
     order = F.array_position(F.array(*[F.lit(c) for c in CATEGORY_ORDER]), F.col("categoria"))
-    return report.orderBy(order, "teste")
+    # One row per check (a fixed, small number): sorted in a single task.
+    return report.repartition(1).sortWithinPartitions(order, "teste")

@@ -61,7 +61,7 @@ def silver_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 def _silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     t = _tables(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    J.store_silver(t.silver(name), P.SPEC_BY_NAME[name], wh)
+    J.store_silver(t.silver(name), P.SPEC_BY_NAME[name], wh, t.text(name).count())
     return J.read_silver(spark, wh, name)
 
 
@@ -90,9 +90,9 @@ def silver_meta_brasil(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_table(spark, source_dir, "meta_brasil")
 
 
-def _integrated(spark: SparkSession, source_dir: str, name: str, df: DataFrame, key) -> DataFrame:
+def _integrated(spark: SparkSession, source_dir: str, name: str, df: DataFrame, key, expected: int) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    W.write_counted(df, wh.path(SILVER, name), [F.asc_nulls_last(k) for k in key], (), "snappy")
+    W.write_counted(df, wh.path(SILVER, name), [F.asc_nulls_last(k) for k in key], (), "snappy", expected)
     return J.read_silver(spark, wh, name)
 
 
@@ -100,13 +100,14 @@ def municipal_integration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal-network results matched to the trajectory of their year, stored as municipio_integrado."""
     t = _tables(spark, source_dir)
     return _integrated(spark, source_dir, P.MUNICIPAL_INTEGRATED, t.municipal_integrated,
-                       P.INTEGRATION_KEY_MUNICIPAL)
+                       P.INTEGRATION_KEY_MUNICIPAL, t.text(P.RESULT_MUNICIPAL.name).count())
 
 
 def state_integration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Public-network state results matched to the trajectory of their year, stored as uf_integrado."""
     t = _tables(spark, source_dir)
-    return _integrated(spark, source_dir, P.STATE_INTEGRATED, t.state_integrated, P.INTEGRATION_KEY_STATE)
+    return _integrated(spark, source_dir, P.STATE_INTEGRATED, t.state_integrated, P.INTEGRATION_KEY_STATE,
+                       t.text(P.RESULT_STATE.name).count())
 
 
 def unmapped_values(spark: SparkSession, source_dir: str, table: str = "resultado_municipio") -> DataFrame:
@@ -124,7 +125,9 @@ def duplicate_key_count(spark: SparkSession, source_dir: str, table: str = "resu
 
 def _store_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    J.store_gold(df, name, wh)
+    t = _tables(spark, source_dir)
+    # Size hint for the sort strategy: gold rows are about one per municipal result row.
+    J.store_gold(df, name, wh, t.text(P.RESULT_MUNICIPAL.name).count())
     return spark.read.parquet(wh.path(GOLD, name)).select(*df.columns)
 
 
@@ -154,18 +157,16 @@ def temporal_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_gold(spark, source_dir, P.GOLD_TEMPORAL_EVOLUTION, G.temporal_evolution(t.results, t.dim()))
 
 
-def _refresh_silver(spark: SparkSession, source_dir: str) -> Warehouse:
+def _refresh_silver(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict[str, int]]:
     wh = _warehouse(spark, source_dir)
-    J.ingest_bronze(spark, _sources(source_dir), wh)
-    J.standardize_silver(spark, wh)
-    J.integrate_silver(spark, wh)
-    return wh
+    _, counts = J.refresh_silver(spark, _sources(source_dir), wh)
+    return wh, counts
 
 
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh silver, then write the four gold datasets from it; rows stored per dataset."""
-    wh = _refresh_silver(spark, source_dir)
-    return J.publish_gold(spark, wh, _tables(spark, source_dir).dim())
+    wh, counts = _refresh_silver(spark, source_dir)
+    return J.publish_gold(spark, wh, _tables(spark, source_dir).dim(), counts)
 
 
 def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,10 +223,9 @@ def attainment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every quality check over the silver and integrated tables, one row per check."""
-    t = _tables(spark, source_dir)
-    return QS.quality_report(t.results, t.state_results, t.targets, t.state_targets, t.national_targets,
-                             t.municipal_integrated, t.state_integrated)
+    """Refresh silver, then run every quality check over the stored silver and integrated tables."""
+    wh, _ = _refresh_silver(spark, source_dir)
+    return J.stored_quality_report(spark, wh)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh bronze and silver, then count Parquet files and kilobytes per stored layer."""
-    wh = _refresh_silver(spark, source_dir)
+    wh, _ = _refresh_silver(spark, source_dir)
     return layer_volume(spark, {layer: wh.layer(layer) for layer in (BRONZE, SILVER, GOLD)})
 
 

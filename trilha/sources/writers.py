@@ -59,26 +59,43 @@ def write_adaptive(
     return partitioned
 
 
+# Outputs up to this many rows are written as one sorted file: a single
+# shuffle into one task, with no range-boundary sampling job.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def sorted_for_write(df: DataFrame, order: Sequence[Column], expected_rows: int | None = None) -> DataFrame:
+    """``df`` arranged so that files written in name order hold rows in ``order``.
+
+    Large (or unknown-size) inputs are range-partitioned and sorted per task,
+    which is a global sort. When ``expected_rows`` is known to be small, one
+    task sorts everything instead, sparing the sampling pass; the upstream
+    plan keeps its parallelism because the single task starts after a shuffle.
+    """
+    if expected_rows is not None and expected_rows <= SINGLE_FILE_ROWS:
+        return df.repartition(1).sortWithinPartitions(*order)
+    return df.orderBy(*order)
+
+
 def write_sorted(df: DataFrame, path: str, order: Sequence[Column], partition_by: Sequence[str] = (),
-                 compression: str = "snappy") -> None:
-    """Write ``df`` globally ordered by ``order`` (range partitioning, then a sort per task).
+                 compression: str = "snappy", expected_rows: int | None = None) -> None:
+    """Write ``df`` ordered by ``order``; see ``sorted_for_write``.
 
-    Files are numbered in range order, so reading them in name order returns
-    the rows in the stated order. With ``partition_by``, lead ``order`` with
-    the partition columns so the writer needs no extra sort.
+    With ``partition_by``, lead ``order`` with the partition columns so the
+    writer needs no extra sort.
     """
-    overwrite_parquet(df.orderBy(*order), path, partition_by, compression)
+    overwrite_parquet(sorted_for_write(df, order, expected_rows), path, partition_by, compression)
 
 
 def write_counted(df: DataFrame, path: str, order: Sequence[Column], partition_by: Sequence[str] = (),
-                  compression: str = "zstd") -> int:
+                  compression: str = "zstd", expected_rows: int | None = None) -> int:
     """``write_sorted`` that also returns the number of rows written.
 
     The count is an observed metric of the write itself, so the data is not
-    scanned a second time to count it.
+    scanned a second time to count it. It is observed after the sort, so a
+    range-boundary sampling pass is not counted.
     """
     obs = Observation("rows_written")
-    # Observed above the sort, so the range-boundary sampling pass is not counted.
-    observed = df.orderBy(*order).observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = sorted_for_write(df, order, expected_rows).observe(obs, F.count(F.lit(1)).alias("rows"))
     overwrite_parquet(observed, path, partition_by, compression)
     return int(obs.get["rows"])
