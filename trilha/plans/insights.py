@@ -188,3 +188,62 @@ def event_rate_vs_result(latest_rates: DataFrame, year_pivot: DataFrame, year: i
         P.ID_COLUMN, "taxa_evento", F.col(f"taxa_{year}"),
         round_half_away2(F.col("taxa_evento") - F.col(f"taxa_{year}")).alias("diferenca"),
     )
+
+
+def state_target_trajectory_long(state_targets: DataFrame) -> DataFrame:
+    """State trajectories as one row per publication, state and target year."""
+    return _years_long(state_targets, [F.col("ano").alias("ano_publicacao"), "sigla_uf", "rede_codigo"])
+
+
+def state_vs_national_target(state_targets: DataFrame, national_targets: DataFrame) -> DataFrame:
+    """Each state's target for a year against the national target published in the same year.
+
+    The national side has one trajectory per publication year, so after the
+    unpivot it is broadcast behind the usual size check.
+    """
+    state = state_target_trajectory_long(state_targets).filter(F.col("meta").isNotNull())
+    national = (
+        _years_long(national_targets, [F.col("ano").alias("ano_publicacao")], "ano_meta", "meta_nacional")
+        .filter(F.col("meta_nacional").isNotNull())
+    )
+    j = state.join(an.bounded_broadcast(national), ["ano_publicacao", "ano_meta"], "inner")
+    return j.select(
+        "ano_publicacao", "sigla_uf", "ano_meta", "meta", "meta_nacional",
+        round_half_away2(F.col("meta") - F.col("meta_nacional")).alias("diferenca"),
+    )
+
+
+def attainment_by_region(target_vs_result: DataFrame) -> DataFrame:
+    """Per year and region: comparable rows, rows that met the target, and the share."""
+    s = F.col("situacao")
+    comp = tg.filter_comparable(target_vs_result, P.COMPARABLE_STATUSES)
+    return comp.groupBy("ano", "regiao").agg(
+        F.count(F.lit(1)).alias("comparaveis"),
+        F.count_if(s == P.STATUS_MET).cast("bigint").alias("atingiram"),
+    ).withColumn("percentual", an.share(F.col("atingiram"), F.col("comparaveis")))
+
+
+def event_delivery_delay(classified: DataFrame, late_after_hours: float = 1.0, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of arrival: accepted events, late ones and the delay between publication and arrival.
+
+    The delay is ``gravado_em - publicado_em`` in hours; events published more
+    than ``late_after_hours`` before they reached the topic count as late.
+    Events whose publication time does not parse are counted apart. The
+    quantiles come from a mergeable sketch, so each day aggregates partially.
+    """
+    acc = classified.filter(F.col("estado") == E.ACCEPTED)
+    published = F.try_to_timestamp(F.col("publicado_em"))
+    delay = (F.unix_micros(F.col("gravado_em")) - F.unix_micros(published)) / F.lit(3_600_000_000.0)
+    staged = acc.select(F.to_date(F.col("gravado_em")).alias("dia"), delay.alias("__d"))
+    q = F.percentile_approx("__d", [0.5, 0.95], accuracy)
+    return staged.groupBy("dia").agg(
+        F.count(F.lit(1)).alias("eventos"),
+        F.count_if(F.col("__d").isNull()).cast("bigint").alias("sem_data_publicacao"),
+        F.count_if(F.col("__d") > F.lit(late_after_hours)).cast("bigint").alias("atrasados"),
+        q.alias("__q"),
+        F.max("__d").alias("atraso_maximo_horas"),
+    ).select(
+        "dia", "eventos", "sem_data_publicacao", "atrasados",
+        F.col("__q")[0].alias("atraso_mediano_horas"), F.col("__q")[1].alias("atraso_p95_horas"),
+        "atraso_maximo_horas",
+    )

@@ -23,7 +23,7 @@ from trilha.plans import preset as P
 from trilha.plans import quality_suite as QS
 from trilha.plans import silver as S
 from trilha.sources import writers as W
-from trilha.sources.raw import try_read_text_table, utc_now_text, with_audit_columns
+from trilha.sources.raw import file_name_of, try_read_text_table, utc_now_text, with_audit_columns
 from trilha.sources.volume import file_sizes
 from trilha.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -87,7 +87,7 @@ def ingest_source(spark: SparkSession, name: str, path: str, warehouse: Warehous
     text = try_read_text_table(spark, path)
     if text is None:
         return (name, None, None, False, False)
-    bronze = with_audit_columns(text, ingested_at or utc_now_text())
+    bronze = with_audit_columns(text, ingested_at or utc_now_text(), file_name_of(path))
     counted, obs = _count_while_writing(bronze)
     partitioned = W.write_adaptive(counted, warehouse.path(BRONZE, name), P.PARTITION_COLUMN, P.PARTITION_MIN_ROWS)
     return (name, int(obs.get["rows"]), len(text.columns), partitioned, True)

@@ -144,11 +144,15 @@ def state_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_gold(spark, source_dir, P.GOLD_STATE_INDICATOR, df)
 
 
+def target_vs_result_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The target comparison as a plan over the raw tables, without storing it."""
+    t = _tables(spark, source_dir)
+    return G.target_vs_result(t.municipal_integrated, t.dim())
+
+
 def target_vs_result(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap, status, distance to the final target and band, stored as meta_vs_resultado."""
-    t = _tables(spark, source_dir)
-    df = G.target_vs_result(t.municipal_integrated, t.dim())
-    return _store_gold(spark, source_dir, P.GOLD_TARGET_VS_RESULT, df)
+    return _store_gold(spark, source_dir, P.GOLD_TARGET_VS_RESULT, target_vs_result_plan(spark, source_dir))
 
 
 def temporal_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -489,3 +493,24 @@ def event_bounded_batches(spark: SparkSession, source_dir: str, events_per_file:
     layout = _consumer_layout(spark, source_dir, f"consumidor_ate_{events_per_file}_por_arquivo")
     C.consume(spark, _topic_path(source_dir), layout, max_events_per_file=events_per_file)
     return C.event_files(spark, layout)
+
+
+def state_target_trajectory_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State trajectories as one row per publication, state and target year."""
+    return I.state_target_trajectory_long(_tables(spark, source_dir).state_targets)
+
+
+def state_vs_national_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's yearly target against the national target published in the same year."""
+    t = _tables(spark, source_dir)
+    return I.state_vs_national_target(t.state_targets, t.national_targets)
+
+
+def attainment_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of comparable municipal results that met their target, per year and region."""
+    return I.attainment_by_region(_target_vs_result_plan(_tables(spark, source_dir)))
+
+
+def event_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of arrival: accepted events, late events and publication-to-arrival delay."""
+    return I.event_delivery_delay(_classified_topic(spark, source_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trilha.plans import preset as P
 from trilha.plans import silver as S
-from trilha.sources.raw import read_text_table, source_path, utc_now_text, with_audit_columns
+from trilha.sources.raw import file_name_of, read_text_table, source_path, utc_now_text, with_audit_columns
 
 
 class LiteracySources:
@@ -41,7 +41,7 @@ class LiteracySources:
     def raw(self, name: str) -> DataFrame:
         """The raw source as bronze text with audit columns."""
         instant = self.ingested_at or self._instants.setdefault(name, utc_now_text())
-        return with_audit_columns(self.text(name), instant)
+        return with_audit_columns(self.text(name), instant, file_name_of(self.path(name)))
 
     def silver(self, name: str) -> DataFrame:
         return S.standardize_source(self.raw(name), P.SPEC_BY_NAME[name])

@@ -59,15 +59,19 @@ def utc_now_text() -> str:
     return _dt.datetime.now(_dt.timezone.utc).isoformat()
 
 
-def with_audit_columns(df: DataFrame, ingested_at: str | None = None) -> DataFrame:
+def with_audit_columns(df: DataFrame, ingested_at: str | None = None, file_name: str | None = None) -> DataFrame:
     """Append ``_arquivo_origem`` (source file name) and ``_ingerido_em`` (one UTC instant).
 
-    The file name comes from the file source's hidden ``_metadata`` column, so
-    it is right per row even when a source spans several files.
+    With ``file_name`` the name is a constant, which costs nothing per row and
+    lets the scan prune the column away when it is not used. Without it the
+    name of the file each row came from is read from the file source's hidden
+    ``_metadata`` column (for sources spread over several files).
     """
     instant = ingested_at if ingested_at is not None else utc_now_text()
-    return df.select(
-        *df.columns,
-        F.col("_metadata.file_name").alias(AUDIT_FILE),
-        F.lit(instant).alias(AUDIT_TIME),
-    )
+    name = F.lit(file_name) if file_name is not None else F.col("_metadata.file_name")
+    return df.select(*df.columns, name.alias(AUDIT_FILE), F.lit(instant).alias(AUDIT_TIME))
+
+
+def file_name_of(path: str) -> str:
+    """The last element of a path (the source's file name)."""
+    return os.path.basename(path.rstrip("/"))
