@@ -10,7 +10,7 @@ from trilha.plans import queries as Q
 from trilha.plans.reference_sql import reference_sql
 
 TABLES = ("resultado_municipio", "resultado_uf", "meta_municipio", "meta_uf", "meta_brasil", "dim_uf")
-OPEN_COLUMNS = {"_arquivo_origem", "_ingerido_em"}
+OPEN_COLUMNS = {"_arquivo_origem", "_ingerido_em", "detalhe"}
 SQL = reference_sql(include_open=True)
 
 

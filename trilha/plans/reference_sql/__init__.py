@@ -4,7 +4,8 @@ Each ``<query>.sql`` file holds the final SELECT of one query; ``common.sql``
 holds the shared CTEs that rebuild the silver, integrated and gold tables
 from the raw tables, which must be registered as views named after them.
 Queries under ``open/`` return columns whose values are open by design (the
-audit columns of a load), so their SQL states every other column only.
+audit columns of a load, the free-text detail of a check), so their SQL
+states every other column only.
 """
 
 from __future__ import annotations
