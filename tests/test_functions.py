@@ -74,3 +74,12 @@ def test_exact_mean_ignores_summation_order(spark):
 def test_exact_mean_of_nothing_is_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert df.agg(exact_mean_round2(F.col("x"))).first()[0] is None
+
+
+def test_cluster_conf_is_sized_from_cores():
+    from trilha.session import cluster_conf
+
+    conf = cluster_conf(4000, "hdfs:///shared/literacy")
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    assert conf["spark.checkpoint.dir"] == "hdfs:///shared/literacy"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"

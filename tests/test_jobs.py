@@ -145,3 +145,23 @@ def test_load_report_and_volume(spark, scratch):
     assert rep["meta_uf"]["kb_origem"] > 0 and rep["meta_uf"]["kb_armazenado"] > 0
     vol = {r["camada"]: r for r in layer_volume(spark, {"bronze": wh.layer(BRONZE), "gold": wh.layer(GOLD)}).collect()}
     assert set(vol) == {"bronze"} and vol["bronze"]["arquivos"] == 5
+
+
+def test_views_expose_stored_tables(spark, scratch):
+    from trilha.plans.tables import state_dimension
+
+    sources = make_sources(spark, scratch)
+    wh = Warehouse(f"{scratch}/wh")
+    J.refresh_silver(spark, sources, wh, "2025-01-01T00:00:00+00:00")
+    names = J.register_views(spark, wh, state_dimension(spark))
+    assert "municipio_integrado" in names and "dim_uf" in names
+    n = spark.sql("SELECT count(*) FROM municipio_integrado m JOIN dim_uf d "
+                  "ON substr(m.id_municipio, 1, 2) = d.codigo_uf").first()[0]
+    assert n == 8
+
+
+def test_literal_dimension_matches_table(spark, data_dir):
+    from trilha.plans.tables import state_dimension
+
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "dim_uf.parquet"))
+    assert sorted(state_dimension(spark).collect()) == sorted(table.collect())

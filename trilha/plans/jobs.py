@@ -193,6 +193,28 @@ def integrate_silver(spark: SparkSession, warehouse: Warehouse,
     return out
 
 
+def register_views(spark: SparkSession, warehouse: Warehouse, dim: DataFrame | None = None) -> list[str]:
+    """Expose the stored silver and integrated tables (and the state dimension) to SQL.
+
+    Each becomes a temporary view named after its table, so analysts can
+    query them with ``spark.sql``. Tables not stored yet are skipped.
+    Returns the names registered.
+    """
+    names = []
+    for name in [s.name for s in P.SOURCE_SPECS] + [P.MUNICIPAL_INTEGRATED, P.STATE_INTEGRATED]:
+        try:
+            read_silver(spark, warehouse, name).createOrReplaceTempView(name)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                continue
+            raise
+        names.append(name)
+    if dim is not None:
+        dim.createOrReplaceTempView(P.DIMENSION_TABLE)
+        names.append(P.DIMENSION_TABLE)
+    return names
+
+
 # ---------------------------------------------------------------- quality
 
 def stored_quality_report(spark: SparkSession, warehouse: Warehouse,

@@ -156,3 +156,34 @@ GOLD_ORDER = {
     GOLD_TARGET_VS_RESULT: (("ano", True), ("diferenca_para_meta", True)),
     GOLD_TEMPORAL_EVOLUTION: (("variacao_pontos", False),),
 }
+
+# The 27 federative units: (IBGE code, abbreviation, name, region), by code.
+STATES: tuple[tuple[str, str, str, str], ...] = (
+    ("11", "RO", "Rondônia", "Norte"),
+    ("12", "AC", "Acre", "Norte"),
+    ("13", "AM", "Amazonas", "Norte"),
+    ("14", "RR", "Roraima", "Norte"),
+    ("15", "PA", "Pará", "Norte"),
+    ("16", "AP", "Amapá", "Norte"),
+    ("17", "TO", "Tocantins", "Norte"),
+    ("21", "MA", "Maranhão", "Nordeste"),
+    ("22", "PI", "Piauí", "Nordeste"),
+    ("23", "CE", "Ceará", "Nordeste"),
+    ("24", "RN", "Rio Grande do Norte", "Nordeste"),
+    ("25", "PB", "Paraíba", "Nordeste"),
+    ("26", "PE", "Pernambuco", "Nordeste"),
+    ("27", "AL", "Alagoas", "Nordeste"),
+    ("28", "SE", "Sergipe", "Nordeste"),
+    ("29", "BA", "Bahia", "Nordeste"),
+    ("31", "MG", "Minas Gerais", "Sudeste"),
+    ("32", "ES", "Espírito Santo", "Sudeste"),
+    ("33", "RJ", "Rio de Janeiro", "Sudeste"),
+    ("35", "SP", "São Paulo", "Sudeste"),
+    ("41", "PR", "Paraná", "Sul"),
+    ("42", "SC", "Santa Catarina", "Sul"),
+    ("43", "RS", "Rio Grande do Sul", "Sul"),
+    ("50", "MS", "Mato Grosso do Sul", "Centro-Oeste"),
+    ("51", "MT", "Mato Grosso", "Centro-Oeste"),
+    ("52", "GO", "Goiás", "Centro-Oeste"),
+    ("53", "DF", "Distrito Federal", "Centro-Oeste"),
+)

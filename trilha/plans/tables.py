@@ -16,6 +16,14 @@ from trilha.plans import silver as S
 from trilha.sources.raw import file_name_of, read_text_table, source_path, utc_now_text, with_audit_columns
 
 
+DIMENSION_SCHEMA = "codigo_uf string, sigla_uf string, nome_uf string, regiao string"
+
+
+def state_dimension(spark: SparkSession) -> DataFrame:
+    """The state dimension as a literal relation of the 27 states (for sources that lack it)."""
+    return spark.createDataFrame(list(P.STATES), DIMENSION_SCHEMA)
+
+
 class LiteracySources:
     """Raw, silver and integrated tables of one source folder.
 
