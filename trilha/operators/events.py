@@ -10,9 +10,7 @@ A line is blank, accepted, or rejected with the first failing reason:
 
 Parsing uses Spark's variant parser, which is strict about ``NaN``,
 ``Infinity``, repeated keys and malformed text, but stops after the first
-value. Text after the object is detected separately: once string literals are
-blanked out, the line must end with ``}`` and hold exactly as many brackets as
-the parsed object does, so any trailing bracket or token is caught.
+value. Text after the object is detected separately (see ``single_object``).
 All fields are pulled from the variant in one pass as a struct of variants,
 and each one's JSON type comes from ``schema_of_variant``.
 """
@@ -61,8 +59,22 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def trimmed_line(line: Column) -> Column:
-    """The line without leading and trailing whitespace."""
-    return F.regexp_replace(line, _EDGE_SPACE, "")
+    """The line without leading and trailing whitespace.
+
+    The regular expression only runs when the first or last character is
+    whitespace; most lines have none.
+    """
+    edge = F.concat(F.substring(line, 1, 1), F.substring(line, -1, 1))
+    return F.when(edge.rlike(r"(?U)[\s\x{1c}-\x{1f}]"), F.regexp_replace(line, _EDGE_SPACE, "")).otherwise(line)
+
+
+def _count_of(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def bracket_count(text: Column) -> Column:
+    """Number of ``{``, ``}``, ``[`` and ``]`` characters, inside strings or not."""
+    return _count_of(text, "{") + _count_of(text, "}") + _count_of(text, "[") + _count_of(text, "]")
 
 
 def _brackets(blanked: Column) -> Column:
@@ -74,21 +86,21 @@ def blank_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, '""')
 
 
-def single_object(text: Column, parsed: Column, blanked: Column | None = None) -> Column:
+def single_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (``parsed`` is its variant parse).
 
-    The common case, an object whose only brackets are its own braces, is
-    settled from the line alone; nested brackets fall back to comparing the
-    bracket count with the parsed object's re-serialisation.
+    The parser accepted a valid object at the start of ``text``. If the line
+    ends with ``}`` and holds only two brackets, those are the object's own
+    braces, so the object spans the whole line. Otherwise string literals are
+    blanked and the line must end with ``}`` and hold as many brackets as the
+    parsed object re-serialised, so any trailing bracket or token is caught.
     """
-    blanked = blank_strings(text) if blanked is None else blanked
-    brackets = _brackets(blanked)
-    return (
-        parsed.isNotNull()
-        & text.startswith("{")
-        & blanked.endswith("}")
-        & ((brackets == "{}") | (F.length(brackets) == F.length(_brackets(blank_strings(F.to_json(parsed))))))
+    simple = (bracket_count(text) == 2) & text.endswith("}")
+    blanked = blank_strings(text)
+    exact = blanked.endswith("}") & (
+        F.length(_brackets(blanked)) == F.length(_brackets(blank_strings(F.to_json(parsed))))
     )
+    return parsed.isNotNull() & text.startswith("{") & (simple | exact)
 
 
 def _json_type(field: Column) -> Column:
@@ -138,10 +150,7 @@ def classify(df: DataFrame, line: str = "linha") -> DataFrame:
     text = F.col("conteudo")
     staged = df.withColumn("conteudo", trimmed_line(F.col(line)))
     staged = staged.withColumn("__v", F.when(text != "", F.try_parse_json(text)))
-    staged = staged.withColumn("__b", F.when(F.col("__v").isNotNull(), blank_strings(text)))
-    staged = staged.withColumn(
-        "__ok", F.coalesce(single_object(text, F.col("__v"), F.col("__b")), F.lit(False))
-    )
+    staged = staged.withColumn("__ok", F.coalesce(single_object(text, F.col("__v")), F.lit(False)))
     staged = staged.withColumns(
         {f"__f_{n}": F.when(F.col("__ok"), F.try_variant_get(F.col("__v"), f"$.{n}", "variant")) for n in fields}
     )
