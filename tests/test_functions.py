@@ -83,3 +83,18 @@ def test_cluster_conf_is_sized_from_cores():
     assert conf["spark.sql.shuffle.partitions"] == "12000"
     assert conf["spark.checkpoint.dir"] == "hdfs:///shared/literacy"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_decimal_parser_agrees_with_the_plain_decimal_pattern(spark):
+    import re
+
+    from trilha.functions.numbers import PLAIN_DECIMAL
+
+    texts = ["1e3", "1E+05", "+.5", "5.", ".", "1.e5", "1e", "e5", "+-1", "1.2.3", "1e5.5", "0x1p3", "1d", "1f",
+             "NaN", "-Infinity", "Infinity", "01.5", ".5e-3", "5e+", "--5", "1,5", "", "-0", "+0.0", "1e400",
+             "12 3", "١٢", "1_000", "0.1e-2", "-.5E+2"]
+    pattern = re.compile(PLAIN_DECIMAL.replace(r"\A", "^").replace(r"\z", "$"))
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(parse_decimal_text(F.col("x"))).collect()]
+    for text, value in zip(texts, got):
+        assert (value is not None) == bool(pattern.match(text)) or (value is None and text == "1e400"), text

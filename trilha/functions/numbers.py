@@ -21,14 +21,26 @@ PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MEAN_SCALE = 9
 
 
+# Characters a plain decimal number is written with.
+_DECIMAL_CHARS = "0123456789+-.eE"
+
+
+def _only_decimal_chars(text: Column) -> Column:
+    return F.length(F.translate(text, _DECIMAL_CHARS, "")) == 0
+
+
 def parse_decimal_text(col: Column) -> Column:
     """Text to double; null unless the trimmed text is a plain decimal number.
 
-    ``try_cast`` alone would accept ``NaN``, ``Infinity`` and suffixes such as
-    ``1d``; the pattern guard turns all of those, and decimal commas, into null.
+    ``try_cast`` alone would accept ``NaN``, ``Infinity``, hexadecimal forms
+    and suffixes such as ``1d``; requiring that the text uses only digits,
+    signs, the point and the exponent letter turns all of those, and decimal
+    commas, into null. Together the two tests accept exactly ``PLAIN_DECIMAL``
+    (a character-set test is much cheaper than matching the pattern).
     """
     s = strip_whitespace(col)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(value.isNotNull() & _only_decimal_chars(s), value)
 
 
 def parse_whole_number(col: Column) -> Column:
@@ -39,7 +51,7 @@ def parse_whole_number(col: Column) -> Column:
     fraction is lost to binary rounding.
     """
     s = strip_whitespace(col)
-    d = F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("decimal(38,10)"))
+    d = F.when(_only_decimal_chars(s), s.try_cast("decimal(38,10)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

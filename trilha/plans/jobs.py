@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trilha.operators.parallelism import spread_partitions
 from trilha.operators.quality import gate_summary
 from trilha.plans import gold as G
 from trilha.plans import preset as P
@@ -164,7 +165,7 @@ def standardize_silver(spark: SparkSession, warehouse: Warehouse, specs=P.SOURCE
         expected = (row_counts or {}).get(spec.name)
         if expected is None:
             expected = bronze.count()
-        written = store_silver(S.standardize_source(bronze, spec), spec, warehouse, expected)
+        written = store_silver(S.standardize_source(spread_partitions(bronze), spec), spec, warehouse, expected)
         dups = duplicate_count(read_silver(spark, warehouse, spec.name), spec.key) if count_duplicates else None
         return (spec.name, written, dups)
 

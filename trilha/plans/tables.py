@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trilha.operators.parallelism import spread_partitions
 from trilha.plans import preset as P
 from trilha.plans import silver as S
 from trilha.sources.raw import file_name_of, read_text_table, source_path, utc_now_text, with_audit_columns
@@ -46,10 +47,18 @@ class LiteracySources:
         """The raw source as text, without audit columns."""
         return read_text_table(self.spark, self.path(name))
 
+    def parsed_input(self, name: str) -> DataFrame:
+        """The raw source spread over the cluster's cores when it arrives in fewer partitions.
+
+        Parsing text into typed columns is CPU-bound; a source packed into a
+        single split would otherwise be parsed by one task.
+        """
+        return spread_partitions(self.text(name))
+
     def raw(self, name: str) -> DataFrame:
         """The raw source as bronze text with audit columns."""
         instant = self.ingested_at or self._instants.setdefault(name, utc_now_text())
-        return with_audit_columns(self.text(name), instant, file_name_of(self.path(name)))
+        return with_audit_columns(self.parsed_input(name), instant, file_name_of(self.path(name)))
 
     def silver(self, name: str) -> DataFrame:
         return S.standardize_source(self.raw(name), P.SPEC_BY_NAME[name])

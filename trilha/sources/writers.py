@@ -61,7 +61,7 @@ def write_adaptive(
 
 # Outputs up to this many rows are written as one sorted file: a single
 # shuffle into one task, with no range-boundary sampling job.
-SINGLE_FILE_ROWS = 1_000_000
+SINGLE_FILE_ROWS = 100_000
 
 
 def sorted_for_write(df: DataFrame, order: Sequence[Column], expected_rows: int | None = None) -> DataFrame:
