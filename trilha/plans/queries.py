@@ -9,6 +9,8 @@ cluster's shared folder, then return what they stored or a report of it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from trilha.streaming import consumer as C
 from trilha.streaming.topic import read_topic
 
 RAW_TABLES = tuple(s.name for s in P.SOURCE_SPECS)
+LOG = logging.getLogger("trilha")
 
 
 def _sources(source_dir: str) -> dict[str, str]:
@@ -61,8 +64,12 @@ def silver_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 def _silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     t = _tables(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    J.store_silver(t.silver(name), P.SPEC_BY_NAME[name], wh, t.text(name).count())
-    return J.read_silver(spark, wh, name)
+    spec = P.SPEC_BY_NAME[name]
+    written = J.store_silver(t.silver(name), spec, wh, t.text(name).count())
+    stored = J.read_silver(spark, wh, name)
+    LOG.info("silver %s: %d rows, %d beyond the first per natural key", name, written,
+             J.duplicate_count(stored, spec.key))
+    return stored
 
 
 def silver_resultado_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
