@@ -53,6 +53,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A warehouse under the shared folder, one per source folder."""
+    """A warehouse under the shared folder, one per source folder and library version.
+
+    The version keeps outputs (and stream progress) written by another release
+    of the library apart from this one's.
+    """
+    from trilha import __version__
+
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return Warehouse(f"{shared_folder(spark)}/trilha/warehouse-{digest}")
+    return Warehouse(f"{shared_folder(spark)}/trilha/v{__version__}/warehouse-{digest}")
