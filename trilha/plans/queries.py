@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trilha.operators import events as E
 from trilha.operators import standardize as st
 from trilha.operators.parallelism import spread_partitions
-from trilha.operators.quality import gate_summary
+from trilha.operators.quality import gate_summary, run_checks
 from trilha.plans import gold as G
 from trilha.plans import insights as I
 from trilha.plans import jobs as J
@@ -245,6 +245,7 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows repeating a natural key, per silver and integrated table."""
     t = _tables(spark, source_dir)
     return QS.unique_key_checks({
         "resultado_municipio": t.results, "resultado_uf": t.state_results, "meta_municipio": t.targets,
@@ -254,8 +255,7 @@ def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
+    """Nulls in the required columns of the silver result and target tables."""
     t = _tables(spark, source_dir)
     return (
         run_checks(t.results, QS.not_null_result_checks(P.RESULT_MUNICIPAL))
@@ -266,90 +266,96 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _results_check(spark: SparkSession, source_dir: str, *checks) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
     return run_checks(_tables(spark, source_dir).results, list(checks))
 
 
 def profile_null_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many 2023 municipal results lack the level-0 share (always passes)."""
     return _results_check(spark, source_dir, QS.profile_check())
 
 
 def check_id_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results whose id is not seven characters long."""
     return _results_check(spark, source_dir, QS.id_length_check())
 
 
 def check_id_digits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results whose id is not made only of ASCII digits."""
     return _results_check(spark, source_dir, QS.id_digits_check())
 
 
 def check_known_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results whose network token is not a known code."""
     return _results_check(spark, source_dir, QS.known_codes_check())
 
 
 def check_max_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct municipalities with results, against the limit."""
     return _results_check(spark, source_dir, QS.max_cardinality_check())
 
 
 def check_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
+    """Observed rates outside 0 to 100 in both result tables."""
     t = _tables(spark, source_dir)
     return run_checks(t.results, [QS.rate_range_check(P.RESULT_MUNICIPAL.name)]).unionByName(
         run_checks(t.state_results, [QS.rate_range_check(P.RESULT_STATE.name)]))
 
 
 def check_score_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
+    """Mean scores outside 500 to 1000 in both result tables."""
     t = _tables(spark, source_dir)
     return run_checks(t.results, [QS.score_range_check(P.RESULT_MUNICIPAL.name)]).unionByName(
         run_checks(t.state_results, [QS.score_range_check(P.RESULT_STATE.name)]))
 
 
 def _integrated_check(spark: SparkSession, source_dir: str, prefix: str) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
     checks = [c for c in QS.integrated_checks() if c.teste.startswith(prefix + ":")]
     return run_checks(_tables(spark, source_dir).municipal_integrated, checks)
 
 
 def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrated municipal rows that matched no target row."""
     return _integrated_check(spark, source_dir, "check_orphans")
 
 
 def check_comparable_exists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether some integrated municipal row can be compared with its target."""
     return _integrated_check(spark, source_dir, "check_comparable_exists")
 
 
 def check_attainment_plausible(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the share of comparable rows that met the target is strictly between 0 and 100%."""
     return _integrated_check(spark, source_dir, "check_attainment_plausible")
 
 
 def check_gap_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gaps that disagree with observed minus target by more than 0.011."""
     return _integrated_check(spark, source_dir, "check_gap_recomputed")
 
 
 def check_status_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrated municipal rows without a status."""
     return _integrated_check(spark, source_dir, "check_status_filled")
 
 
 def check_result_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States with results (27 expected) and target states without a result."""
     t = _tables(spark, source_dir)
     return QS.result_coverage(t.state_results, t.state_targets)
 
 
 def check_target_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    from trilha.operators.quality import run_checks
-
+    """States with targets (27 expected)."""
     return run_checks(_tables(spark, source_dir).state_targets, [QS.target_coverage_check()])
 
 
 def check_aggregate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Public-network rates outside the state and municipal networks' range."""
     return QS.envelope(_tables(spark, source_dir).results)
 
 
 def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target reference rates more than 0.06 away from the observed rate."""
     t = _tables(spark, source_dir)
     return QS.reconciliation(t.results, t.targets)
 
@@ -372,23 +378,28 @@ def layer_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ further analyses
 
 def approx_distinct_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct municipalities with results, per year."""
     return I.approx_distinct_municipalities(_tables(spark, source_dir).results)
 
 
 def approx_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of municipal-network rates per state and year."""
     t = _tables(spark, source_dir)
     return I.approx_rate_quantiles(t.results, t.dim())
 
 
 def national_target_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National trajectories as one row per publication and target year."""
     return I.national_target_path(_tables(spark, source_dir).national_targets)
 
 
 def target_trajectory_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal trajectories as one row per publication, municipality and target year."""
     return I.target_trajectory_long(_tables(spark, source_dir).targets)
 
 
 def target_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal targets published in 2024 against those published in 2023."""
     return I.target_revision(_tables(spark, source_dir).targets)
 
 
@@ -397,24 +408,29 @@ def _target_vs_result_plan(t: LiteracySources) -> DataFrame:
 
 
 def attainment_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comparable municipal results that met their target, per year and state."""
     return I.attainment_by_state(_target_vs_result_plan(_tables(spark, source_dir)))
 
 
 def band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results per year, region and performance band."""
     return I.band_distribution(_target_vs_result_plan(_tables(spark, source_dir)))
 
 
 def cutoff_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of municipal results at or above the literacy cut-off, per year, state and network."""
     t = _tables(spark, source_dir)
     return I.cutoff_share_by_state(G.municipal_indicator(t.results, t.dim()))
 
 
 def proficiency_levels_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean share of pupils per proficiency level, per year and state."""
     t = _tables(spark, source_dir)
     return I.proficiency_levels_by_state(G.municipal_indicator(t.results, t.dim()))
 
 
 def orphan_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities whose results matched no trajectory, with the years affected."""
     return I.orphan_municipalities(_tables(spark, source_dir).municipal_integrated)
 
 
@@ -423,10 +439,12 @@ def _state_indicator_plan(t: LiteracySources) -> DataFrame:
 
 
 def published_vs_municipal_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published state rate minus the municipal mean, per year and state."""
     return I.published_vs_municipal_gap(_state_indicator_plan(_tables(spark, source_dir)))
 
 
 def state_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's national rank in 2023 and 2024 and how it moved."""
     return I.state_rank_change(_state_indicator_plan(_tables(spark, source_dir)))
 
 
@@ -446,10 +464,12 @@ def event_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def event_reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected topic lines per reason kind."""
     return I.event_reject_reasons(_classified_topic(spark, source_dir))
 
 
 def event_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted event ids delivered more than once."""
     return I.event_duplicate_ids(_classified_topic(spark, source_dir))
 
 
