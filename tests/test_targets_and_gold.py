@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from trilha.operators import analytics as an
-from trilha.operators import targets as tg
 from trilha.plans import gold as G
 from trilha.plans import preset as P
 from trilha.plans.silver import integrate

@@ -460,7 +460,7 @@ def _classified_topic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every topic line as blank, accepted, or rejected with its first failing reason."""
-    return _classified_topic(spark, source_dir).select("posicao", "estado", "motivo")
+    return E.line_states(spread_partitions(read_topic(spark, _topic_path(source_dir))))
 
 
 def event_reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
