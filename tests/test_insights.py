@@ -123,3 +123,32 @@ def test_delivery_delay_brute_force(spark, data_dir):
         assert r["atrasados"] == sum(1 for d in known if d > 1.0)
         if known:
             assert abs(r["atraso_maximo_horas"] - max(known)) < 1e-6
+
+
+def _typed(obj):
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    def integer(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    def number(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    return (text(obj.get("evento_id")), text(obj.get("publicado_em")), text(obj.get("tipo")), integer(obj.get("ano")),
+            str(obj["id_municipio"]), integer(obj.get("rede_codigo")), number(obj.get("taxa_alfabetizacao")),
+            number(obj.get("media_portugues")), text(obj.get("origem")))
+
+
+def test_consumer_tables_match_brute_force(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    events = Q.event_consumer(spark, src)
+    cols = ["evento_id", "publicado_em", "tipo", "ano", "id_municipio", "rede_codigo", "taxa_alfabetizacao",
+            "media_portugues", "origem"]
+    got = sorted(map(repr, (tuple(r) for r in events.select(cols).collect())))
+    want = sorted(map(repr, (_typed(obj) for _, _, obj in accepted_with_positions(data_dir, "odd"))))
+    assert got == want
+    quarantined = sorted((r["motivo"], r["conteudo"]) for r in Q.event_quarantine(spark, src).collect())
+    expected = sorted((brute(line)[1], line.strip()) for _, _, line in raw(data_dir, "odd", "topico_eventos")
+                      if brute(line)[0] == "rejeitado")
+    assert quarantined == expected
