@@ -152,3 +152,15 @@ def test_consumer_tables_match_brute_force(spark, data_dir):
     expected = sorted((brute(line)[1], line.strip()) for _, _, line in raw(data_dir, "odd", "topico_eventos")
                       if brute(line)[0] == "rejeitado")
     assert quarantined == expected
+
+
+def test_delivery_days_are_utc_whatever_the_session_zone(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    utc = sorted(map(str, Q.event_delivery_delay(spark, src).collect()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = sorted(map(str, Q.event_delivery_delay(spark, src).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert local == utc

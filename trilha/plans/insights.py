@@ -234,7 +234,8 @@ def event_delivery_delay(classified: DataFrame, late_after_hours: float = 1.0, a
     acc = classified.filter(F.col("estado") == E.ACCEPTED)
     published = F.try_to_timestamp(F.col("publicado_em"))
     delay = (F.unix_micros(F.col("gravado_em")) - F.unix_micros(published)) / F.lit(3_600_000_000.0)
-    staged = acc.select(F.to_date(F.col("gravado_em")).alias("dia"), delay.alias("__d"))
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("gravado_em"), F.current_timezone()))
+    staged = acc.select(utc_day.alias("dia"), delay.alias("__d"))
     q = F.percentile_approx("__d", [0.5, 0.95], accuracy)
     return staged.groupBy("dia").agg(
         F.count(F.lit(1)).alias("eventos"),
