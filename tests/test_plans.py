@@ -13,7 +13,8 @@ LAZY = [
     "cutoff_share_by_state", "proficiency_levels_by_state", "orphan_municipalities", "published_vs_municipal_gap",
     "state_rank_change", "trend_distribution", "mean_change", "event_line_validation", "event_reject_reasons",
     "event_duplicate_ids", "check_unique_key", "check_not_null", "check_reconciliation", "check_aggregate_envelope",
-    "check_result_coverage", "duplicate_key_count", "unmapped_values",
+    "check_result_coverage", "duplicate_key_count", "unmapped_values", "target_revision_summary",
+    "state_vs_national_target", "attainment_by_region", "event_delivery_delay",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 

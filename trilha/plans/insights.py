@@ -248,3 +248,23 @@ def event_delivery_delay(classified: DataFrame, late_after_hours: float = 1.0, a
         F.col("__q")[0].alias("atraso_mediano_horas"), F.col("__q")[1].alias("atraso_p95_horas"),
         "atraso_maximo_horas",
     )
+
+
+def target_revision_summary(revisions: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per state and target year: municipal targets raised, lowered or kept, and the mean revision.
+
+    ``revisions`` are the rows of ``target_revision``; the state comes from the
+    first two digits of the id (null when unknown). Counts follow the sign of
+    the displayed (rounded) revision; the mean is exact, rounded half away.
+    """
+    from trilha.functions import exact_mean_round2
+    from trilha.plans.gold import with_geography
+
+    r = with_geography(revisions, dim).withColumn("__r", F.col("revisao"))
+    return r.groupBy("sigla_uf", "ano_meta").agg(
+        F.count(F.lit(1)).alias("pares"),
+        F.count_if(F.col("__r") > 0).cast("bigint").alias("elevadas"),
+        F.count_if(F.col("__r") < 0).cast("bigint").alias("reduzidas"),
+        F.count_if(F.col("__r") == 0).cast("bigint").alias("mantidas"),
+        exact_mean_round2(F.col("__r")).alias("revisao_media"),
+    )

@@ -541,3 +541,9 @@ def attainment_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of arrival: accepted events, late events and publication-to-arrival delay."""
     return I.event_delivery_delay(_classified_topic(spark, source_dir))
+
+
+def target_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal targets raised, lowered or kept between the two publications, per state and target year."""
+    t = _tables(spark, source_dir)
+    return I.target_revision_summary(I.target_revision(t.targets), t.dim())
