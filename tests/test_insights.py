@@ -164,3 +164,30 @@ def test_delivery_days_are_utc_whatever_the_session_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert local == utc
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rate_trend_brute_force(spark, data_dir, folder):
+    src = os.path.join(data_dir, folder)
+    ends, counts = {}, collections.Counter()
+    for pos, _, obj in accepted_with_positions(data_dir, folder):
+        mid = str(obj["id_municipio"])
+        rate = obj.get("taxa_alfabetizacao")
+        rate = float(rate) if isinstance(rate, (int, float)) and not isinstance(rate, bool) else None
+        counts[mid] += 1
+        first, last = ends.get(mid, ((pos, rate), (pos, rate)))
+        ends[mid] = (min(first, (pos, rate), key=lambda e: e[0]), max(last, (pos, rate), key=lambda e: e[0]))
+    want = {}
+    for mid, ((p0, r0), (p1, r1)) in ends.items():
+        change = None if r0 is None or r1 is None else math.copysign(math.floor(abs(r1 - r0) * 100 + 0.5), r1 - r0) / 100
+        want[mid] = (counts[mid], p0, r0, p1, r1, change)
+    got = {r["id_municipio"]: (r["eventos"], r["primeira_posicao"], r["primeira_taxa"], r["ultima_posicao"],
+                               r["ultima_taxa"], r["variacao"])
+           for r in Q.event_rate_trend(spark, src).collect()}
+    assert set(got) == set(want)
+    for mid, w in want.items():
+        g = got[mid]
+        assert g[:5] == w[:5], mid
+        assert (g[5] is None) == (w[5] is None), mid
+        if w[5] is not None:
+            assert abs(g[5] - w[5]) < 1e-9 or abs(abs(g[5] - w[5]) - 0.01) < 1e-9 and abs(abs(w[4] - w[2]) * 100 % 1 - 0.5) < 1e-6, mid

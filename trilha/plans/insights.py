@@ -268,3 +268,33 @@ def target_revision_summary(revisions: DataFrame, dim: DataFrame) -> DataFrame:
         F.count_if(F.col("__r") == 0).cast("bigint").alias("mantidas"),
         exact_mean_round2(F.col("__r")).alias("revisao_media"),
     )
+
+
+def event_rate_trend(classified: DataFrame) -> DataFrame:
+    """Per municipality: its first and latest accepted event rate over the topic, and the change.
+
+    First and latest follow ``posicao`` (the line's place in the topic). Both
+    ends are the minimum and maximum of a ``(posicao, rate, gravado_em)``
+    struct, which aggregate partially before the shuffle, so a municipality
+    with many events keeps one small buffer per task instead of its rows.
+    The change is latest minus first, rounded half away from zero to two
+    places, and null when either rate is null.
+    """
+    acc = classified.filter(F.col("estado") == E.ACCEPTED)
+    end = F.struct(F.col("posicao"), F.col("taxa_alfabetizacao"), F.col("gravado_em"))
+    per_id = acc.groupBy(P.ID_COLUMN).agg(
+        F.count(F.lit(1)).alias("eventos"),
+        F.min(end).alias("__a"),
+        F.max(end).alias("__b"),
+    )
+    return per_id.select(
+        P.ID_COLUMN,
+        "eventos",
+        F.col("__a.posicao").alias("primeira_posicao"),
+        F.col("__a.taxa_alfabetizacao").alias("primeira_taxa"),
+        F.col("__a.gravado_em").alias("primeiro_gravado_em"),
+        F.col("__b.posicao").alias("ultima_posicao"),
+        F.col("__b.taxa_alfabetizacao").alias("ultima_taxa"),
+        F.col("__b.gravado_em").alias("ultimo_gravado_em"),
+        round_half_away2(F.col("__b.taxa_alfabetizacao") - F.col("__a.taxa_alfabetizacao")).alias("variacao"),
+    )

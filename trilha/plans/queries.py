@@ -547,3 +547,8 @@ def target_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal targets raised, lowered or kept between the two publications, per state and target year."""
     t = _tables(spark, source_dir)
     return I.target_revision_summary(I.target_revision(t.targets), t.dim())
+
+
+def event_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and latest accepted event rate per municipality over the whole topic, and the change."""
+    return I.event_rate_trend(_classified_topic(spark, source_dir))
