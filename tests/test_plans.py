@@ -15,7 +15,7 @@ LAZY = [
     "event_duplicate_ids", "check_unique_key", "check_not_null", "check_reconciliation", "check_aggregate_envelope",
     "check_result_coverage", "duplicate_key_count", "unmapped_values", "target_revision_summary",
     "state_vs_national_target", "attainment_by_region", "event_delivery_delay",
-    "event_rate_trend",
+    "event_rate_trend", "final_target_progress_by_state",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 

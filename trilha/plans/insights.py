@@ -298,3 +298,23 @@ def event_rate_trend(classified: DataFrame) -> DataFrame:
         F.col("__b.gravado_em").alias("ultimo_gravado_em"),
         round_half_away2(F.col("__b.taxa_alfabetizacao") - F.col("__a.taxa_alfabetizacao")).alias("variacao"),
     )
+
+
+def final_target_progress_by_state(target_vs_result: DataFrame) -> DataFrame:
+    """Per year and state: municipal results already at or past their 2030 target.
+
+    Only rows with a distance to the 2030 target (both the observed rate and
+    the 2030 target known) count. ``alcancaram_2030`` are those whose
+    distance is zero or below; the mean distance is exact, rounded half away
+    from zero, and the largest distance is the furthest municipality.
+    """
+    from trilha.functions import exact_mean_round2
+
+    d = F.col("distancia_para_2030")
+    known = target_vs_result.filter(d.isNotNull())
+    return known.groupBy("ano", "sigla_uf").agg(
+        F.count(F.lit(1)).alias("com_meta_2030"),
+        F.count_if(d <= 0).cast("bigint").alias("alcancaram_2030"),
+        exact_mean_round2(d).alias("distancia_media"),
+        F.max(d).alias("distancia_maxima"),
+    ).withColumn("percentual", an.share(F.col("alcancaram_2030"), F.col("com_meta_2030")))

@@ -552,3 +552,8 @@ def target_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and latest accepted event rate per municipality over the whole topic, and the change."""
     return I.event_rate_trend(_classified_topic(spark, source_dir))
+
+
+def final_target_progress_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal results already at their 2030 target, per year and state, with the mean distance to it."""
+    return I.final_target_progress_by_state(_target_vs_result_plan(_tables(spark, source_dir)))
