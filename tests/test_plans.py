@@ -16,6 +16,7 @@ LAZY = [
     "check_result_coverage", "duplicate_key_count", "unmapped_values", "target_revision_summary",
     "state_vs_national_target", "attainment_by_region", "event_delivery_delay",
     "event_rate_trend", "final_target_progress_by_state",
+    "network_gap_by_state",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 

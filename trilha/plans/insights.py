@@ -318,3 +318,26 @@ def final_target_progress_by_state(target_vs_result: DataFrame) -> DataFrame:
         exact_mean_round2(d).alias("distancia_media"),
         F.max(d).alias("distancia_maxima"),
     ).withColumn("percentual", an.share(F.col("alcancaram_2030"), F.col("com_meta_2030")))
+
+
+def network_gap_by_state(network_pivot: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per year and state: municipal-network against state-network rates in the same municipality.
+
+    Only municipalities with both rates count. The gap is municipal minus
+    state, rounded half away from zero to two places; the counts follow its
+    sign and the mean is exact, rounded the same way.
+    """
+    from trilha.functions import exact_mean_round2
+    from trilha.plans.gold import with_geography
+
+    t2, t3 = F.col(f"taxa_rede_{P.STATE_NETWORK}"), F.col(f"taxa_rede_{P.MUNICIPAL_NETWORK}")
+    both = network_pivot.filter(t2.isNotNull() & t3.isNotNull()).select(
+        "ano", P.ID_COLUMN, round_half_away2(t3 - t2).alias("__g")
+    )
+    g = F.col("__g")
+    return with_geography(both, dim).groupBy("ano", "sigla_uf").agg(
+        F.count(F.lit(1)).alias("municipios"),
+        F.count_if(g > 0).cast("bigint").alias("municipal_acima"),
+        F.count_if(g < 0).cast("bigint").alias("estadual_acima"),
+        exact_mean_round2(g).alias("diferenca_media"),
+    )

@@ -557,3 +557,9 @@ def event_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def final_target_progress_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal results already at their 2030 target, per year and state, with the mean distance to it."""
     return I.final_target_progress_by_state(_target_vs_result_plan(_tables(spark, source_dir)))
+
+
+def network_gap_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal-network minus state-network rate in the same municipality, summarised per year and state."""
+    t = _tables(spark, source_dir)
+    return I.network_gap_by_state(G.network_pivot(t.results), t.dim())
