@@ -23,18 +23,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
     input; beyond the bound the join falls back to a shuffle join that Spark
-    (and adaptive execution) plans on its own. The verdict is kept per
-    session and plan, so a dimension used by several joins is checked once.
+    (and adaptive execution) plans on its own. Every call checks afresh: a
+    plan over a path looks the same after the table there is rewritten, so a
+    remembered answer could broadcast a table that has since grown.
     """
-    spark = df.sparkSession
-    verdicts = _BROADCAST_VERDICTS.setdefault(id(spark), {})
-    key = (df.semanticHash(), max_rows)
-    if key not in verdicts:
-        verdicts[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if verdicts[key] else df
-
-
-_BROADCAST_VERDICTS: dict[int, dict[tuple[int, int], bool]] = {}
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def cutoff_flag(score: Column, cutoff: float) -> Column:
