@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import quality, sharding, simhash
-from trilha.llm.storage import stored
+from trilha.llm import packing, quality, sharding, simhash, token_blocks
+from trilha.llm.storage import new_folder, stored
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle=4, max_distance=4)
@@ -37,3 +44,15 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.shard(docs, key=F.col("text_hash"), size=F.col("size"), tie=F.col("doc_id"), shards=40)
     return placed.select("record.doc_id", "size", "record.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in training sequences of at most 1024 tokens."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"), byte_tokenizer(), end_id=2, capacity=1024)
+
+
+def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the token ids of all documents in compressed blocks and lists what the files hold."""
+    folder = new_folder(spark, "token-ids")
+    token_blocks.write_tokens(_table(spark, source_dir, "documents"), folder, byte_tokenizer(), end_id=0)
+    return token_blocks.read_tokens(spark, folder)
