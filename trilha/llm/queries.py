@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import packing, quality, sharding, simhash, token_blocks
+from trilha.llm import decontamination, maxent, packing, passages, quality, sharding, simhash, token_blocks, toxicity, warc
 from trilha.llm.storage import new_folder, stored
 
 
@@ -56,3 +56,41 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-ids")
     token_blocks.write_tokens(_table(spark, source_dir, "documents"), folder, byte_tokenizer(), end_id=0)
     return token_blocks.read_tokens(spark, folder)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and lists the captures that these hold."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(_table(spark, source_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
+    told = lambda name: F.element_at("metadata.fields", name).cast("long")
+    return warc.assemble(warc.read_records(spark, folder)).select(
+        told("page-id").alias("page_id"), F.coalesce("response.payload_bytes", told("payload-length")).alias("payload_bytes"),
+        "response.payload_digest", F.col("response.type").alias("record_type"), told("refers-to-page").alias("refers_to"), "url")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how many of its words match."""
+    found = decontamination.contaminated(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "matched_words", "item_words")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document with its offending sentences; a third of the ids is held out from training."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.7).cast("int").alias("predicted"), F.col("t.sentences").alias("offending_sentences"))
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    found = passages.repeated_passages(_table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("source").alias("source_doc_id"), "first_word", "last_word")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = maxent.score(_table(spark, source_dir, "documents"), ~held_out)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

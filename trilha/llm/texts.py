@@ -6,8 +6,11 @@ what ``bytes.split`` yields; ``bytes.lower`` changes A-Z only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -20,3 +23,13 @@ def word_bounds(words: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
     return b" ".join(words), ends - lengths, ends
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` whose texts in ``column`` have about ``size`` bytes, at least one row each."""
+    lengths = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths) // size
+    starts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(starts, starts[1:]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
