@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from trilha.functions import exact_mean_round2
 
-# Values with up to four decimals, like published rates and scores, plus repeats that make ties.
+# Values with up to four decimals, like published rates and scores, plus repeats that make ties,
+# and values with 9 to 15 decimals.
 values = st.lists(
-    st.one_of(st.none(), st.integers(-10_000_000, 10_000_000).map(lambda i: i / 10_000)),
+    st.one_of(st.none(), st.integers(-10_000_000, 10_000_000).map(lambda i: i / 10_000),
+              st.tuples(st.integers(-999_999, 999_999), st.integers(9, 15)).map(lambda p: float(f"{p[0]}e-{p[1]}")),
+              st.sampled_from([0.004999999, 0.005, 0.015, 1.005])),
     min_size=1, max_size=40,
 )
 
@@ -30,3 +33,9 @@ def test_exact_mean_matches_decimal_arithmetic(spark, xs):
     got = df.agg(exact_mean_round2(F.col("x"))).first()[0]
     want = expected(xs)
     assert got == want or (want is not None and got == want + 0.0)
+
+
+def test_large_values_stay_in_the_mean(spark):
+    mean = lambda *xs: spark.createDataFrame([(x,) for x in xs], "x double").agg(exact_mean_round2(F.col("x"))).first()[0]
+    assert mean(1e20, 1.0) == 5e19 and mean(1e300, None) == 1e300 and mean(0.004999999) == 0.0
+    assert mean(3e15, -3e15, 3.0) == 1.0

@@ -112,3 +112,18 @@ def test_waits_on_empty_folder_then_stops_when_idle(spark, scratch):
     assert time.monotonic() - started >= 4
     assert C.read_events(spark, layout).count() == expected_counts(topic_rows(0, 20))["aceito"]
     assert C.read_events(spark, layout).filter(F.col("_lote") < 1).count() == 0
+
+
+def test_topic_as_one_file_or_as_a_folder_of_part_files(spark, scratch):
+    from pathlib import Path
+
+    from trilha.streaming import topic
+
+    rows = spark.range(20).selectExpr("id as posicao", "timestamp'2025-03-01' as gravado_em", "'x' as linha")
+    rows.repartition(3).write.parquet(f"{scratch}/topico.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/one")
+    single = next(str(p) for p in Path(scratch, "one").glob("part-*"))
+    for path in (f"{scratch}/topico.parquet", single):
+        assert topic.read_topic(spark, path).count() == 20
+    topic.read_topic_stream(spark, f"{scratch}/later.v2")
+    assert topic.read_topic(spark, f"{scratch}/later.v2").count() == 0

@@ -17,8 +17,10 @@ from trilha.functions.text import strip_whitespace
 # leading point), and an optional exponent. Anything else is not a number.
 PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact means are taken over values scaled to this many decimals.
-MEAN_SCALE = 9
+# Exact means: values below this are summed as decimals of 15 integer digits and 18 decimals.
+# From there on neighbouring doubles lie over a tenth apart, so no second decimal is left to decide.
+EXACT_BELOW = 1e15
+EXACT_DECIMAL = "decimal(33,18)"
 
 
 # Characters a plain decimal number is written with.
@@ -47,12 +49,14 @@ def parse_whole_number(col: Column) -> Column:
     """Text to bigint when it is a plain decimal number with zero fraction.
 
     ``'2023'``, ``' 2023 '`` and ``'2023.0'`` give 2023; ``'2023.5'`` and
-    ``'20x4'`` give null. Parsing goes through an exact decimal so that no
-    fraction is lost to binary rounding.
+    ``'20x4'`` give null. The written decimals must all be zeros, however many
+    there are; with an exponent, the exact decimal value must be whole.
     """
     s = strip_whitespace(col)
-    d = F.when(_only_decimal_chars(s), s.try_cast("decimal(38,10)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    d = F.when(_only_decimal_chars(s), s.try_cast("decimal(38,18)"))
+    decimals = F.when(F.instr(s, ".") > 0, F.substring_index(s, ".", -1)).otherwise("")
+    whole = F.when(F.lower(s).contains("e"), d == F.floor(d)).otherwise(F.length(F.translate(decimals, "0", "")) == 0)
+    return F.when(whole, d.try_cast("bigint"))
 
 
 def _positive_zero(col: Column) -> Column:
@@ -74,16 +78,20 @@ def exact_mean_round2(col: Column) -> Column:
     """Aggregate: exact mean of the non-null values, rounded half away to 2 decimals.
 
     Summing doubles depends on the order rows arrive in, which can flip a
-    rounding tie and with it a rank. Values are summed as exact decimals
-    (their shortest decimal text, up to ``MEAN_SCALE`` decimals), and the final
-    ``round(100 * sum / n)`` is done in integer arithmetic:
-    ``(200 * |sum| + n) div (2 * n)`` with the sign restored. The sum and count
-    are ordinary aggregates, so partial aggregation happens before the shuffle.
+    rounding tie and with it a rank. Values are summed as exact decimals (their
+    shortest decimal text), and the final ``round(100 * sum / n)`` is done in
+    integer arithmetic: ``(200 * |sum| + n) div (2 * n)`` with the sign restored.
+    Where a value or the sum is too large for cents to exist in a double, the mean
+    is that of the doubles. The sums and the count are ordinary aggregates, so
+    partial aggregation happens before the shuffle.
     """
-    value = col.try_cast(f"decimal({19 + MEAN_SCALE},{MEAN_SCALE})")
-    total = F.sum(value)
-    n = F.count(value).cast("decimal(20,0)")
-    numerator = (F.abs(total) * 200 + n).cast(f"decimal(38,{MEAN_SCALE})")
-    hundredths = F.call_function("div", numerator, n * 2)
-    signed = F.when(total < 0, -hundredths).otherwise(hundredths)
-    return F.when(n > 0, _positive_zero(signed.cast("double") / 100))
+    large = F.abs(col) >= EXACT_BELOW
+    small_sum = F.sum(F.when(~large, col.try_cast(EXACT_DECIMAL)))
+    large_sum = F.sum(F.when(large, col))
+    total = small_sum.try_cast(EXACT_DECIMAL)
+    n = F.count(col)
+    count = n.cast("decimal(18,0)")
+    hundredths = F.call_function("div", F.abs(total) * 200 + count, count * 2)
+    exact = F.when(total < 0, -hundredths).otherwise(hundredths).cast("double") / 100
+    rough = (F.coalesce(small_sum.cast("double"), F.lit(0.0)) + F.coalesce(large_sum, F.lit(0.0))) / n
+    return F.when(n > 0, _positive_zero(F.when(large_sum.isNull() & total.isNotNull(), exact).otherwise(rough)))

@@ -1,8 +1,8 @@
 """Analytical operators: classifications, dimension joins, pivots, rollups and rank.
 
 All are native expressions or single DataFrame operations. Aggregations keep
-the aggregate-before-join shape, so a join only sees one row per group, and
-the small dimension side is broadcast only after its size has been checked.
+the aggregate-before-join shape, so a join only sees one row per group. Whether
+a side is broadcast is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -14,22 +14,6 @@ from pyspark.sql import functions as F
 
 from trilha.functions import exact_mean_round2, first_chars, round_half_away2
 
-# Largest row count of a side that the operators below will broadcast.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; beyond the bound the join falls back to a shuffle join that Spark
-    (and adaptive execution) plans on its own. Every call checks afresh: a
-    plan over a path looks the same after the table there is rewritten, so a
-    remembered answer could broadcast a table that has since grown.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def cutoff_flag(score: Column, cutoff: float) -> Column:
     """True when ``score >= cutoff``, false when lower, null for a null score."""
@@ -84,9 +68,9 @@ def prefix_dimension_join(
     """Add dimension attributes matched on the first ``width`` characters of an id.
 
     ``how='left'`` keeps unknown prefixes with null attributes; ``'inner'``
-    drops them. The dimension is broadcast when its size allows.
+    drops them.
     """
-    d = bounded_broadcast(dim.select(F.col(dim_key).alias("__dim_key"), *attributes))
+    d = dim.select(F.col(dim_key).alias("__dim_key"), *attributes)
     out = df.join(d, first_chars(F.col(id_column), width) == F.col("__dim_key"), how)
     return out.drop("__dim_key")
 

@@ -55,7 +55,7 @@ def state_indicator(results: DataFrame, state_results: DataFrame, dim: DataFrame
     published figure is matched on state and year from public-network rows.
     """
     rollup = state_rollup(results)
-    d = an.bounded_broadcast(dim.select("codigo_uf", *GEOGRAPHY))
+    d = dim.select("codigo_uf", *GEOGRAPHY)
     named = rollup.join(d, "codigo_uf", "inner")
     published = tg.filter_network(state_results, P.PUBLIC_NETWORK).select(
         F.col("sigla_uf").alias("__pub_uf"),
@@ -63,7 +63,6 @@ def state_indicator(results: DataFrame, state_results: DataFrame, dim: DataFrame
         F.col("taxa_alfabetizacao_observada").alias("taxa_publicada_inep"),
         F.col("media_portugues").alias("media_portugues_inep"),
     )
-    published = an.bounded_broadcast(published)
     j = named.join(
         published,
         (F.col("sigla_uf") == F.col("__pub_uf")) & (F.col("ano") == F.col("__pub_ano")),

@@ -206,7 +206,7 @@ def state_vs_national_target(state_targets: DataFrame, national_targets: DataFra
         _years_long(national_targets, [F.col("ano").alias("ano_publicacao")], "ano_meta", "meta_nacional")
         .filter(F.col("meta_nacional").isNotNull())
     )
-    j = state.join(an.bounded_broadcast(national), ["ano_publicacao", "ano_meta"], "inner")
+    j = state.join(national, ["ano_publicacao", "ano_meta"], "inner")
     return j.select(
         "ano_publicacao", "sigla_uf", "ano_meta", "meta", "meta_nacional",
         round_half_away2(F.col("meta") - F.col("meta_nacional")).alias("diferenca"),

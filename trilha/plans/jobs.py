@@ -125,10 +125,10 @@ def read_bronze(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFra
 
 # ---------------------------------------------------------------- silver
 
-def store_silver(df: DataFrame, spec: P.TableSpec, warehouse: Warehouse, expected_rows: int | None = None) -> int:
+def store_silver(df: DataFrame, spec: P.TableSpec, warehouse: Warehouse) -> int:
     """Write one silver table in natural-key order (nulls last); returns rows written."""
     order = S.silver_order(spec, df.columns)
-    return W.write_counted(df, warehouse.path(SILVER, spec.name), order, (), "snappy", expected_rows)
+    return W.write_counted(df, warehouse.path(SILVER, spec.name), order, (), "snappy")
 
 
 def read_silver(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
@@ -150,22 +150,16 @@ def duplicate_count(df: DataFrame, key) -> int:
 
 
 def standardize_silver(spark: SparkSession, warehouse: Warehouse, specs=P.SOURCE_SPECS,
-                       row_counts: Mapping[str, int] | None = None,
                        count_duplicates: bool = True) -> DataFrame:
     """Bronze to silver for each spec; a missing bronze table is reported and skipped.
 
-    ``row_counts`` (bronze rows per table, when the caller knows them) choose
-    the sort strategy of each write without another pass. Columns: tabela,
-    linhas (rows written), chaves_duplicadas (null when not counted).
+    Columns: tabela, linhas (rows written), chaves_duplicadas (null when not counted).
     """
     def one(spec: P.TableSpec) -> tuple:
         bronze = read_bronze(spark, warehouse, spec.name)
         if bronze is None:
             return (spec.name, None, None)
-        expected = (row_counts or {}).get(spec.name)
-        if expected is None:
-            expected = bronze.count()
-        written = store_silver(S.standardize_source(spread_partitions(bronze), spec), spec, warehouse, expected)
+        written = store_silver(S.standardize_source(spread_partitions(bronze), spec), spec, warehouse)
         dups = duplicate_count(read_silver(spark, warehouse, spec.name), spec.key) if count_duplicates else None
         return (spec.name, written, dups)
 
@@ -173,21 +167,19 @@ def standardize_silver(spark: SparkSession, warehouse: Warehouse, specs=P.SOURCE
     return spark.createDataFrame(rows, SILVER_REPORT)
 
 
-def integrate_silver(spark: SparkSession, warehouse: Warehouse,
-                     row_counts: Mapping[str, int] | None = None) -> dict[str, int]:
+def integrate_silver(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
     """Write municipio_integrado and uf_integrado from stored silver; rows written per table."""
     rd = _silver_reader(spark, warehouse)
-    counts = row_counts or {}
     out = {}
     plans = {
         P.MUNICIPAL_INTEGRATED: (S.integrate_municipal(rd(P.RESULT_MUNICIPAL.name), rd(P.TARGET_MUNICIPAL.name)),
-                                 P.INTEGRATION_KEY_MUNICIPAL, counts.get(P.RESULT_MUNICIPAL.name)),
+                                 P.INTEGRATION_KEY_MUNICIPAL),
         P.STATE_INTEGRATED: (S.integrate_state(rd(P.RESULT_STATE.name), rd(P.TARGET_STATE.name)),
-                             P.INTEGRATION_KEY_STATE, counts.get(P.RESULT_STATE.name)),
+                             P.INTEGRATION_KEY_STATE),
     }
-    def one(name: str, df: DataFrame, key, expected) -> int:
+    def one(name: str, df: DataFrame, key) -> int:
         order = [F.asc_nulls_last(k) for k in key]
-        return W.write_counted(df, warehouse.path(SILVER, name), order, (), "snappy", expected)
+        return W.write_counted(df, warehouse.path(SILVER, name), order, (), "snappy")
 
     written = in_parallel([(lambda n=n, v=v: one(n, *v)) for n, v in plans.items()])
     out.update(zip(plans, written))
@@ -243,34 +235,17 @@ def gold_plans(spark: SparkSession, warehouse: Warehouse, dim: DataFrame) -> dic
     }
 
 
-def gold_size_hints(row_counts: Mapping[str, int]) -> dict[str, int | None]:
-    """Upper bounds on each gold dataset's rows, from the silver row counts.
-
-    Every gold dataset has at most one row per municipal result, except the
-    target comparison, which has one per integrated row.
-    """
-    results = row_counts.get(P.RESULT_MUNICIPAL.name)
-    return {
-        P.GOLD_MUNICIPAL_INDICATOR: results,
-        P.GOLD_STATE_INDICATOR: results,
-        P.GOLD_TARGET_VS_RESULT: row_counts.get(P.MUNICIPAL_INTEGRATED),
-        P.GOLD_TEMPORAL_EVOLUTION: results,
-    }
-
-
-def store_gold(df: DataFrame, name: str, warehouse: Warehouse, expected_rows: int | None = None) -> int:
+def store_gold(df: DataFrame, name: str, warehouse: Warehouse) -> int:
     """Write one gold dataset as ZSTD Parquet in its stated order, by year where stated."""
     order = [F.asc_nulls_last(c) if asc else F.desc_nulls_last(c) for c, asc in P.GOLD_ORDER[name]]
     parts = (P.PARTITION_COLUMN,) if P.GOLD_PARTITIONED[name] else ()
-    return W.write_counted(df, warehouse.path(GOLD, name), order, parts, "zstd", expected_rows)
+    return W.write_counted(df, warehouse.path(GOLD, name), order, parts, "zstd")
 
 
-def publish_gold(spark: SparkSession, warehouse: Warehouse, dim: DataFrame,
-                 row_counts: Mapping[str, int] | None = None) -> DataFrame:
+def publish_gold(spark: SparkSession, warehouse: Warehouse, dim: DataFrame) -> DataFrame:
     """Write the four gold datasets; columns tabela, linhas, particionada_por_ano."""
-    hints = gold_size_hints(row_counts or {})
     plans = gold_plans(spark, warehouse, dim)
-    written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse, hints.get(n))) for n, d in plans.items()])
+    written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse)) for n, d in plans.items()])
     rows = [(name, n, P.GOLD_PARTITIONED[name]) for name, n in zip(plans, written)]
     return spark.createDataFrame(rows, GOLD_REPORT)
 
@@ -278,11 +253,10 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, dim: DataFrame,
 # ---------------------------------------------------------------- refresh
 
 def refresh_silver(spark: SparkSession, sources: Mapping[str, str], warehouse: Warehouse,
-                   ingested_at: str | None = None) -> tuple[list[tuple], dict[str, int]]:
+                   ingested_at: str | None = None) -> list[tuple]:
     """Bronze, silver and integrated tables, each layer's tables written concurrently.
 
-    Returns the (camada, tabela, linhas, publicada) rows and the rows stored
-    per table. A missing source raises ``MissingSourceError`` before silver.
+    Returns the (camada, tabela, linhas, publicada) rows. A missing source raises ``MissingSourceError`` before silver.
     Duplicate keys are not counted here: the quality report counts them.
     """
     report: list[tuple] = []
@@ -292,16 +266,13 @@ def refresh_silver(spark: SparkSession, sources: Mapping[str, str], warehouse: W
     if missing:
         raise MissingSourceError(f"missing raw sources: {', '.join(missing)}")
     report += [(BRONZE, r[0], r[1], True) for r in bronze]
-    counts = {r[0]: r[1] for r in bronze}
 
     specs = [P.SPEC_BY_NAME[n] for n in sources if n in P.SPEC_BY_NAME]
-    silver = standardize_silver(spark, warehouse, specs, counts, count_duplicates=False).collect()
+    silver = standardize_silver(spark, warehouse, specs, count_duplicates=False).collect()
     report += [(SILVER, r["tabela"], r["linhas"], True) for r in silver]
-    counts.update({r["tabela"]: r["linhas"] for r in silver})
-    integrated = integrate_silver(spark, warehouse, counts)
+    integrated = integrate_silver(spark, warehouse)
     report += [(SILVER, n, rows, True) for n, rows in integrated.items()]
-    counts.update(integrated)
-    return report, counts
+    return report
 
 
 def gated_refresh(spark: SparkSession, sources: Mapping[str, str], dim: DataFrame, warehouse: Warehouse,
@@ -315,14 +286,13 @@ def gated_refresh(spark: SparkSession, sources: Mapping[str, str], dim: DataFram
     gold row of the report has ``publicada`` false and ``linhas`` null.
     Columns: camada, tabela, linhas, publicada.
     """
-    report, counts = refresh_silver(spark, sources, warehouse, ingested_at)
+    report = refresh_silver(spark, sources, warehouse, ingested_at)
 
     quality = stored_quality_report(spark, warehouse, max_municipalities)
     gate = gate_summary(quality).first()
     if gate["liberado"]:
-        hints = gold_size_hints(counts)
         plans = gold_plans(spark, warehouse, dim)
-        written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse, hints.get(n))) for n, d in plans.items()])
+        written = in_parallel([(lambda n=n, d=d: store_gold(d, n, warehouse)) for n, d in plans.items()])
         report += [(GOLD, name, rows, True) for name, rows in zip(plans, written)]
     else:
         report += [(GOLD, name, None, False) for name in P.GOLD_ORDER]

@@ -153,8 +153,8 @@ GOLD_PARTITIONED = {
 GOLD_ORDER = {
     GOLD_MUNICIPAL_INDICATOR: (("ano", True), ("sigla_uf", True), ("id_municipio", True), ("rede_codigo", True)),
     GOLD_STATE_INDICATOR: (("ano", True), ("posicao_nacional", True)),
-    GOLD_TARGET_VS_RESULT: (("ano", True), ("diferenca_para_meta", True)),
-    GOLD_TEMPORAL_EVOLUTION: (("variacao_pontos", False),),
+    GOLD_TARGET_VS_RESULT: (("ano", True), ("diferenca_para_meta", True), ("id_municipio", True)),
+    GOLD_TEMPORAL_EVOLUTION: (("variacao_pontos", False), ("id_municipio", True)),
 }
 
 # The 27 federative units: (IBGE code, abbreviation, name, region), by code.

@@ -65,7 +65,7 @@ def _silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     t = _tables(spark, source_dir)
     wh = _warehouse(spark, source_dir)
     spec = P.SPEC_BY_NAME[name]
-    written = J.store_silver(t.silver(name), spec, wh, t.text(name).count())
+    written = J.store_silver(t.silver(name), spec, wh)
     stored = J.read_silver(spark, wh, name)
     LOG.info("silver %s: %d rows, %d beyond the first per natural key", name, written,
              J.duplicate_count(stored, spec.key))
@@ -97,9 +97,9 @@ def silver_meta_brasil(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_table(spark, source_dir, "meta_brasil")
 
 
-def _integrated(spark: SparkSession, source_dir: str, name: str, df: DataFrame, key, expected: int) -> DataFrame:
+def _integrated(spark: SparkSession, source_dir: str, name: str, df: DataFrame, key) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    W.write_counted(df, wh.path(SILVER, name), [F.asc_nulls_last(k) for k in key], (), "snappy", expected)
+    W.write_counted(df, wh.path(SILVER, name), [F.asc_nulls_last(k) for k in key], (), "snappy")
     return J.read_silver(spark, wh, name)
 
 
@@ -107,14 +107,13 @@ def municipal_integration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal-network results matched to the trajectory of their year, stored as municipio_integrado."""
     t = _tables(spark, source_dir)
     return _integrated(spark, source_dir, P.MUNICIPAL_INTEGRATED, t.municipal_integrated,
-                       P.INTEGRATION_KEY_MUNICIPAL, t.text(P.RESULT_MUNICIPAL.name).count())
+                       P.INTEGRATION_KEY_MUNICIPAL)
 
 
 def state_integration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Public-network state results matched to the trajectory of their year, stored as uf_integrado."""
     t = _tables(spark, source_dir)
-    return _integrated(spark, source_dir, P.STATE_INTEGRATED, t.state_integrated, P.INTEGRATION_KEY_STATE,
-                       t.text(P.RESULT_STATE.name).count())
+    return _integrated(spark, source_dir, P.STATE_INTEGRATED, t.state_integrated, P.INTEGRATION_KEY_STATE)
 
 
 def unmapped_values(spark: SparkSession, source_dir: str, table: str = "resultado_municipio") -> DataFrame:
@@ -132,10 +131,9 @@ def duplicate_key_count(spark: SparkSession, source_dir: str, table: str = "resu
 
 def _store_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    t = _tables(spark, source_dir)
-    # Size hint for the sort strategy: gold rows are about one per municipal result row.
-    J.store_gold(df, name, wh, t.text(P.RESULT_MUNICIPAL.name).count())
-    return spark.read.parquet(wh.path(GOLD, name)).select(*df.columns)
+    J.store_gold(df, name, wh)
+    # The schema keeps the year a bigint, which partition discovery would read as an int.
+    return spark.read.schema(df.schema).parquet(wh.path(GOLD, name)).select(*df.columns)
 
 
 def municipal_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,16 +166,16 @@ def temporal_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_gold(spark, source_dir, P.GOLD_TEMPORAL_EVOLUTION, G.temporal_evolution(t.results, t.dim()))
 
 
-def _refresh_silver(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict[str, int]]:
+def _refresh_silver(spark: SparkSession, source_dir: str) -> Warehouse:
     wh = _warehouse(spark, source_dir)
-    _, counts = J.refresh_silver(spark, _sources(source_dir), wh)
-    return wh, counts
+    J.refresh_silver(spark, _sources(source_dir), wh)
+    return wh
 
 
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh silver, then write the four gold datasets from it; rows stored per dataset."""
-    wh, counts = _refresh_silver(spark, source_dir)
-    return J.publish_gold(spark, wh, _tables(spark, source_dir).dim(), counts)
+    wh = _refresh_silver(spark, source_dir)
+    return J.publish_gold(spark, wh, _tables(spark, source_dir).dim())
 
 
 def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +233,7 @@ def attainment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh silver, then run every quality check over the stored silver and integrated tables."""
-    wh, _ = _refresh_silver(spark, source_dir)
+    wh = _refresh_silver(spark, source_dir)
     return J.stored_quality_report(spark, wh)
 
 
@@ -371,7 +369,7 @@ def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_volume_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh bronze and silver, then count Parquet files and kilobytes per stored layer."""
-    wh, _ = _refresh_silver(spark, source_dir)
+    wh = _refresh_silver(spark, source_dir)
     return layer_volume(spark, {layer: wh.layer(layer) for layer in (BRONZE, SILVER, GOLD)})
 
 

@@ -33,8 +33,8 @@ def overwrite_parquet(
 
 
 def has_at_least(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has ``n`` rows or more; reads at most ``n`` rows."""
-    return df.limit(n).count() >= n
+    """True when ``df`` has ``n`` rows or more; partitions are read only until ``n`` rows are found."""
+    return len(df.select(F.lit(1)).take(n)) >= n
 
 
 def write_adaptive(
@@ -50,52 +50,25 @@ def write_adaptive(
     benefit, so small tables are written unpartitioned as a single file.
     Returns whether the table was partitioned.
     """
-    partitioned = partition_column in df.columns and has_at_least(df, min_rows)
-    if partitioned:
-        overwrite_parquet(df, path, (partition_column,), compression)
-    else:
-        # Fewer than min_rows rows: one task writes one file.
-        overwrite_parquet(df.coalesce(1), path, (), compression)
+    large = has_at_least(df, min_rows)
+    partitioned = large and partition_column in df.columns
+    # Fewer than min_rows rows: one task writes one file.
+    overwrite_parquet(df if large else df.coalesce(1), path, (partition_column,) if partitioned else (), compression)
     return partitioned
 
 
-# Outputs up to this many rows are written as one sorted file: a single
-# shuffle into one task, with no range-boundary sampling job.
-SINGLE_FILE_ROWS = 100_000
-
-
-def sorted_for_write(df: DataFrame, order: Sequence[Column], expected_rows: int | None = None) -> DataFrame:
-    """``df`` arranged so that files written in name order hold rows in ``order``.
-
-    Large (or unknown-size) inputs are range-partitioned and sorted per task,
-    which is a global sort. When ``expected_rows`` is known to be small, one
-    task sorts everything instead, sparing the sampling pass; the upstream
-    plan keeps its parallelism because the single task starts after a shuffle.
-    """
-    if expected_rows is not None and expected_rows <= SINGLE_FILE_ROWS:
-        return df.repartition(1).sortWithinPartitions(*order)
-    return df.orderBy(*order)
-
-
-def write_sorted(df: DataFrame, path: str, order: Sequence[Column], partition_by: Sequence[str] = (),
-                 compression: str = "snappy", expected_rows: int | None = None) -> None:
-    """Write ``df`` ordered by ``order``; see ``sorted_for_write``.
-
-    With ``partition_by``, lead ``order`` with the partition columns so the
-    writer needs no extra sort.
-    """
-    overwrite_parquet(sorted_for_write(df, order, expected_rows), path, partition_by, compression)
-
-
 def write_counted(df: DataFrame, path: str, order: Sequence[Column], partition_by: Sequence[str] = (),
-                  compression: str = "zstd", expected_rows: int | None = None) -> int:
-    """``write_sorted`` that also returns the number of rows written.
-
-    The count is an observed metric of the write itself, so the data is not
-    scanned a second time to count it. It is observed after the sort, so a
-    range-boundary sampling pass is not counted.
+                  compression: str = "zstd") -> int:
+    """Write ``df`` so that files in name order hold its rows in ``order``; returns the rows written.
+
+    Rows are range-partitioned by all columns of ``order`` and sorted within each
+    task, so lead it with the partition columns and end it with columns that tell
+    rows apart: a frequent value is then spread over several tasks. Adaptive
+    execution merges the ranges of a small table. The count is an observed metric of
+    the write itself, taken after the exchange, so that the pass that samples range
+    boundaries isn't counted and the writer sees the order and sorts no more.
     """
     obs = Observation("rows_written")
-    observed = sorted_for_write(df, order, expected_rows).observe(obs, F.count(F.lit(1)).alias("rows"))
-    overwrite_parquet(observed, path, partition_by, compression)
+    ranges = df.repartitionByRange(*order).observe(obs, F.count(F.lit(1)).alias("rows"))
+    overwrite_parquet(ranges.sortWithinPartitions(*order), path, partition_by, compression)
     return int(obs.get["rows"])
