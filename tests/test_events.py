@@ -51,6 +51,10 @@ def classify(spark, lines):
     (line(taxa_alfabetizacao=0), ("aceito", None)),
     (line(taxa_alfabetizacao=100), ("aceito", None)),
     (line().replace("52.65", "100.010"), ("rejeitado", "taxa fora da faixa 0-100: 100.010")),
+    ('{"antes": {"a": ["}{", {"taxa_alfabetizacao": 100.010}]}, ' + line().replace("52.65", "100.01")[1:],
+     ("rejeitado", "taxa fora da faixa 0-100: 100.01")),
+    ('{"antes": [{"taxa_alfabetizacao": 100.01}], ' + line().replace("52.65", "100.010")[1:],
+     ("rejeitado", "taxa fora da faixa 0-100: 100.010")),
     (line(taxa_alfabetizacao="50"), ("rejeitado", "taxa fora da faixa 0-100: 50")),
     (line(taxa_alfabetizacao=True), ("rejeitado", "taxa fora da faixa 0-100: true")),
     (line().replace("52.65", "1e3"), ("rejeitado", "taxa fora da faixa 0-100: 1e3")),

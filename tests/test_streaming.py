@@ -79,6 +79,25 @@ def test_restart_after_failure_inside_batch_has_no_duplicates(spark, scratch):
     assert C.ingest_summary(spark, layout).first()["linhas_lidas"] == 120
 
 
+def test_latest_rates_hold_one_row_per_municipality_after_batches_and_a_retry(spark, scratch):
+    folder = f"{scratch}/topic"
+    layout = C.ConsumerLayout(f"{scratch}/out")
+
+    class Twice(C.BatchWriter):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            super().__call__(batch, batch_id)
+
+    for number, name in enumerate("abc"):
+        land(spark, folder, name, topic_rows(40 * number, 40))
+        C.consume(spark, folder, layout, batch_writer=Twice(layout, track_latest=True))
+        valid = [p for p in range(40 * number + 40) if p % 7 and p % 5]
+        expected = sorted((f"35{k:05d}", max(p for p in valid if p % 3 == k), sum(p % 3 == k for p in valid)) for k in range(3))
+        stored = spark.read.parquet(layout.latest_version(number + 1))
+        assert sorted(tuple(r) for r in stored.select("id_municipio", "posicao", "eventos").collect()) == expected
+        assert C.current_rates(spark, layout).count() == 3
+
+
 def test_replay_rereads_into_fresh_namespace(spark, scratch):
     folder = f"{scratch}/topic"
     land(spark, folder, "a", topic_rows(0, 30))

@@ -115,9 +115,25 @@ def _is_number(t: Column) -> Column:
     return _is_integer(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
+def _own_scalar(text: Column, name: str) -> Column:
+    """The number or boolean that the line's object itself has under ``name``, as written; else empty.
+
+    The line is cut behind each such key. Only where one bracket is open before
+    the key does it belong to the object itself and not to a nested one.
+    """
+    def step(state: Column, part: Column) -> Column:
+        blanked = blank_strings(part)
+        opened = _count_of(blanked, "{") + _count_of(blanked, "[") - _count_of(blanked, "}") - _count_of(blanked, "]")
+        own = F.when(state["depth"] == 1, F.regexp_extract(part, "^" + _JSON_SCALAR, 1)).otherwise(state["raw"])
+        return F.struct((state["depth"] + opened).alias("depth"), own.alias("raw"))
+
+    parts = F.split(text, r'(?<!\\)"' + name + r'"\s*:\s*', -1)
+    return F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("raw")), step)["raw"]
+
+
 def _written_text(text: Column, name: str, field: Column, t: Column) -> Column:
     """The field's value text: a string's content, else the JSON text as written in the line."""
-    raw = F.regexp_extract(text, r'(?<!\\)"' + name + r'"\s*:\s*' + _JSON_SCALAR, 1)
+    raw = _own_scalar(text, name)
     canonical = F.to_json(field)
     same = F.to_json(F.try_parse_json(raw)) == canonical
     return (

@@ -159,11 +159,15 @@ def event_duplicate_ids(classified: DataFrame) -> DataFrame:
     """Accepted event ids seen more than once: deliveries, distinct versions, first and last position.
 
     Two aggregation levels (per id and version, then per id) keep a repeated
-    id from gathering all of its rows in one task.
+    id from gathering all of its rows in one task. A version is told by a digest
+    of its other fields, so long texts are not shuffled. JSON leaves nulls out,
+    which tells them from empty texts; adding zero makes -0.0 and 0.0 one value.
     """
-    other = [c for c in E.EVENT_COLUMNS if c != "evento_id"]
+    other = [(F.col(c) + F.lit(0.0)).alias(c) if c in E.NUMBER_FIELDS else F.col(c)
+             for c in E.EVENT_COLUMNS if c != "evento_id"]
     acc = classified.filter(F.col("estado") == E.ACCEPTED)
-    per_version = acc.groupBy("evento_id", *other).agg(
+    version = F.sha2(F.to_json(F.struct(*other)), 256)
+    per_version = acc.groupBy("evento_id", version.alias("__version")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("posicao").alias("__p0"), F.max("posicao").alias("__p1"),
     )
     return (
@@ -198,8 +202,8 @@ def state_target_trajectory_long(state_targets: DataFrame) -> DataFrame:
 def state_vs_national_target(state_targets: DataFrame, national_targets: DataFrame) -> DataFrame:
     """Each state's target for a year against the national target published in the same year.
 
-    The national side has one trajectory per publication year, so after the
-    unpivot it is broadcast behind the usual size check.
+    The national side has one trajectory per publication year; whether to
+    broadcast it is left to Spark.
     """
     state = state_target_trajectory_long(state_targets).filter(F.col("meta").isNotNull())
     national = (
@@ -228,11 +232,14 @@ def event_delivery_delay(classified: DataFrame, late_after_hours: float = 1.0, a
 
     The delay is ``gravado_em - publicado_em`` in hours; events published more
     than ``late_after_hours`` before they reached the topic count as late.
-    Events whose publication time does not parse are counted apart. The
-    quantiles come from a mergeable sketch, so each day aggregates partially.
+    A publication time without an offset is in UTC; events whose time does not
+    parse are counted apart. The quantiles come from a mergeable sketch, so
+    each day aggregates partially.
     """
     acc = classified.filter(F.col("estado") == E.ACCEPTED)
-    published = F.try_to_timestamp(F.col("publicado_em"))
+    written = F.col("publicado_em")
+    no_offset = written.rlike(r":[0-9]{2}(\.[0-9]+)?$") & ~written.rlike(r"[+-][0-9]{2}:[0-9]{2}$")
+    published = F.try_to_timestamp(F.when(no_offset, F.concat(written, F.lit("Z"))).otherwise(written))
     delay = (F.unix_micros(F.col("gravado_em")) - F.unix_micros(published)) / F.lit(3_600_000_000.0)
     utc_day = F.to_date(F.to_utc_timestamp(F.col("gravado_em"), F.current_timezone()))
     staged = acc.select(utc_day.alias("dia"), delay.alias("__d"))
@@ -273,31 +280,23 @@ def target_revision_summary(revisions: DataFrame, dim: DataFrame) -> DataFrame:
 def event_rate_trend(classified: DataFrame) -> DataFrame:
     """Per municipality: its first and latest accepted event rate over the topic, and the change.
 
-    First and latest follow ``posicao`` (the line's place in the topic). Both
-    ends are the minimum and maximum of a ``(posicao, rate, gravado_em)``
-    struct, which aggregate partially before the shuffle, so a municipality
-    with many events keeps one small buffer per task instead of its rows.
-    The change is latest minus first, rounded half away from zero to two
-    places, and null when either rate is null.
+    First and latest follow ``posicao`` (the line's place in the topic, which
+    is unique). All values have a fixed width, so they aggregate by hash and
+    partially before the shuffle: a municipality with many events keeps one
+    small buffer per task instead of its rows. The change is latest minus
+    first, rounded half away from zero to two places, and null when either
+    rate is null.
     """
     acc = classified.filter(F.col("estado") == E.ACCEPTED)
-    end = F.struct(F.col("posicao"), F.col("taxa_alfabetizacao"), F.col("gravado_em"))
-    per_id = acc.groupBy(P.ID_COLUMN).agg(
+    return acc.groupBy(P.ID_COLUMN).agg(
         F.count(F.lit(1)).alias("eventos"),
-        F.min(end).alias("__a"),
-        F.max(end).alias("__b"),
-    )
-    return per_id.select(
-        P.ID_COLUMN,
-        "eventos",
-        F.col("__a.posicao").alias("primeira_posicao"),
-        F.col("__a.taxa_alfabetizacao").alias("primeira_taxa"),
-        F.col("__a.gravado_em").alias("primeiro_gravado_em"),
-        F.col("__b.posicao").alias("ultima_posicao"),
-        F.col("__b.taxa_alfabetizacao").alias("ultima_taxa"),
-        F.col("__b.gravado_em").alias("ultimo_gravado_em"),
-        round_half_away2(F.col("__b.taxa_alfabetizacao") - F.col("__a.taxa_alfabetizacao")).alias("variacao"),
-    )
+        F.min("posicao").alias("primeira_posicao"),
+        F.min_by("taxa_alfabetizacao", "posicao").alias("primeira_taxa"),
+        F.min_by("gravado_em", "posicao").alias("primeiro_gravado_em"),
+        F.max("posicao").alias("ultima_posicao"),
+        F.max_by("taxa_alfabetizacao", "posicao").alias("ultima_taxa"),
+        F.max_by("gravado_em", "posicao").alias("ultimo_gravado_em"),
+    ).withColumn("variacao", round_half_away2(F.col("ultima_taxa") - F.col("primeira_taxa")))
 
 
 def final_target_progress_by_state(target_vs_result: DataFrame) -> DataFrame:
