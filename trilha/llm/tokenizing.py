@@ -3,7 +3,9 @@
 A byte-level tokenizer cuts a text into pieces before it merges bytes, and never
 across a space that follows a visible character. So a text can be encoded word by
 word (each with the space before it), and a word that was met before need not be
-encoded again.
+encoded again. Most new words are a run of letters or digits, then perhaps
+punctuation. Their pieces are plain to see, so they go to the merges directly, without
+the tokenizer's own cutting, which takes most of its time.
 """
 
 from __future__ import annotations
@@ -19,7 +21,14 @@ from tokenizers import Tokenizer
 #: Words remembered by a worker process; about 100 MB. When full, it starts anew.
 REMEMBERED = 400_000
 #: A space inside or at the end of a run of white space: cutting there could change the pieces.
-UNSAFE_SPACE = re.compile(r"(?<=\s) (?!\S)")
+UNSAFE_SPACE = re.compile(r" (?<=\s )(?!\S)")
+#: A word of one or two pieces: Latin letters or digits, then ASCII punctuation.
+SIMPLE_WORD = re.compile(r"( ?(?:[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+|[0-9]+))([!-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write a byte as the character of its number if that is visible, else as one from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = np.zeros(256, "<u2")
+BYTE_CHARACTERS[VISIBLE] = VISIBLE
+BYTE_CHARACTERS[BYTE_CHARACTERS == 0] = np.arange(256, 512 - len(VISIBLE))
 #: Texts with it are encoded whole, as the cut is marked by this character.
 CUT = "\0"
 
@@ -35,27 +44,50 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = Tokenizer(self.tokenizer.model)
         self.known: dict[str, bytes] = {}
 
     def _fresh(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of texts without line breaks that the tokenizer would not cut."""
+        data = np.frombuffer("\n".join(pieces).encode(), np.uint8)
+        written = BYTE_CHARACTERS[data].tobytes().decode("utf-16-le").split(chr(BYTE_CHARACTERS[10]))
+        encoded = self.merges.encode(written, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(pieces)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word, a space before it included."""
+        simple, other = [], []
+        for word in words:
+            match = SIMPLE_WORD.fullmatch(word)
+            if match:
+                simple.append((word, *match.groups()))
+            else:
+                other.append(word)
+        found = dict(zip(other, self._fresh(other)))
+        if simple:
+            whole, stems, marks = zip(*simple)
+            distinct = sorted({m for m in marks if m})
+            ids_of = {"": b"", **(dict(zip(distinct, self._pieces(distinct))) if distinct else {})}
+            found.update(zip(whole, (stem + ids_of[mark] for stem, mark in zip(self._pieces(stems), marks))))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        result = []
-        for text in texts:
-            if CUT in text or UNSAFE_SPACE.search(text):
-                result += self._fresh([text])
-                continue
-            words = text.replace(" ", CUT + " ").split(CUT)
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > REMEMBERED and self.known:
-                self.known.clear()
-                new = list(set(words))
-            if new:
-                self.known.update(zip(new, self._fresh(new)))
-            result.append(b"".join(map(self.known.__getitem__, words)))
-        return result
+        """Ids of each text; the new words of all of them are encoded together."""
+        cut = [None if CUT in t or UNSAFE_SPACE.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
+        words = set().union(*filter(None, cut))
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(words)
+        self.known.update(self._words(new))
+        whole = iter(self._fresh([t for t, c in zip(texts, cut) if c is None]))
+        return [next(whole) if c is None else b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 
 def word_encoder(tokenizer_file: str) -> Callable[[], WordEncoder]:
@@ -66,8 +98,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[], WordEncoder]:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    pre = Tokenizer.from_str(definition).pre_tokenizer
-    if type(pre).__name__ != "ByteLevel" or pre.add_prefix_space:
+    tokenizer = Tokenizer.from_str(definition)
+    pre = tokenizer.pre_tokenizer
+    if type(pre).__name__ != "ByteLevel" or pre.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("texts can be encoded by words only with a byte-level tokenizer that adds no space")
 
     def get() -> WordEncoder:
