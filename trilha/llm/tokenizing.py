@@ -3,27 +3,31 @@
 A byte-level tokenizer cuts a text into pieces before it merges bytes, and never
 across a space that follows a visible character. So a text can be encoded word by
 word (each with the space before it), and a word that was met before need not be
-encoded again. Most new words are a run of letters or digits, then perhaps
-punctuation. Their pieces are plain to see, so they go to the merges directly, without
-the tokenizer's own cutting, which takes most of its time.
+encoded again. The pieces of most new words are plain to see, so they go to the merges
+directly, without the tokenizer's own cutting, which takes most of its time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 import types
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-#: Words remembered by a worker process; about 100 MB. When full, it starts anew.
-REMEMBERED = 400_000
+#: Words and pieces remembered by a worker process; about 100 MB. When full, it starts anew.
+REMEMBERED = 800_000
 #: A space inside or at the end of a run of white space: cutting there could change the pieces.
 UNSAFE_SPACE = re.compile(r" (?<=\s )(?!\S)")
-#: A word of one or two pieces: Latin letters or digits, then ASCII punctuation.
-SIMPLE_WORD = re.compile(r"( ?(?:[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+|[0-9]+))([!-/:-@\[-`{-~]*)")
+#: Words of Latin letters, digits, ASCII punctuation and line breaks, and the pieces that the tokenizer cuts them into.
+LETTERS, MARKS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"!-/:-@\[-`{-~"
+PLAIN_WORD = re.compile(rf" ?[{LETTERS}0-9{MARKS}\n]+")
+PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[{MARKS}]+|\s+(?!\S)|\s+")
 #: Byte-level vocabularies write a byte as the character of its number if that is visible, else as one from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = np.zeros(256, "<u2")
@@ -44,48 +48,49 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.merges = Tokenizer(self.tokenizer.model)
+        model = json.loads(definition)["model"]
+        self.merges = BPE(model["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]],
+                          cache_capacity=0, ignore_merges=model.get("ignore_merges", False))
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _fresh(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of texts without line breaks that the tokenizer would not cut."""
-        data = np.frombuffer("\n".join(pieces).encode(), np.uint8)
-        written = BYTE_CHARACTERS[data].tobytes().decode("utf-16-le").split(chr(BYTE_CHARACTERS[10]))
-        encoded = self.merges.encode(written, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(pieces)))).tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word, a space before it included."""
-        simple, other = [], []
+    def _merge(self, pieces: list[str]) -> None:
+        """Remembers the ids of texts that the tokenizer would not cut."""
+        data = np.frombuffer(CUT.join(pieces).encode(), np.uint8)
+        written = BYTE_CHARACTERS[data].tobytes().decode("utf-16-le").split(chr(BYTE_CHARACTERS[0]))
+        ids, ends = [], []
+        for piece in written:
+            ids += [token.id for token in self.merges.tokenize(piece)]
+            ends.append(4 * len(ids))
+        packed = np.array(ids, "<u4").tobytes()
+        self.pieces.update(zip(pieces, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of each word, a space before it included."""
+        plain, other, pieces, ends = [], [], [], []
         for word in words:
-            match = SIMPLE_WORD.fullmatch(word)
-            if match:
-                simple.append((word, *match.groups()))
+            if PLAIN_WORD.fullmatch(word):
+                plain.append(word)
+                pieces += PIECE.findall(word)
+                ends.append(len(pieces))
             else:
                 other.append(word)
-        found = dict(zip(other, self._fresh(other)))
-        if simple:
-            whole, stems, marks = zip(*simple)
-            distinct = sorted({m for m in marks if m})
-            ids_of = {"": b"", **(dict(zip(distinct, self._pieces(distinct))) if distinct else {})}
-            found.update(zip(whole, (stem + ids_of[mark] for stem, mark in zip(self._pieces(stems), marks))))
-        return found
+        self._merge(list(set(pieces).difference(self.pieces)))
+        parts = list(map(self.pieces.__getitem__, pieces))
+        self.known.update(zip(plain, [b"".join(parts[a:b]) for a, b in zip([0, *ends], ends)]))
+        self.known.update(zip(other, self._fresh(other)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the new words of all of them are encoded together."""
         cut = [None if CUT in t or UNSAFE_SPACE.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
-        words = set().union(*filter(None, cut))
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(self.pieces) > REMEMBERED:
             self.known.clear()
-            new = list(words)
-        self.known.update(self._words(new))
+            self.pieces.clear()
+        self._learn(list(set(chain.from_iterable(filter(None, cut))).difference(self.known)))
         whole = iter(self._fresh([t for t, c in zip(texts, cut) if c is None]))
         return [next(whole) if c is None else b"".join(map(self.known.__getitem__, c)) for c in cut]
 
