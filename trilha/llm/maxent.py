@@ -129,9 +129,8 @@ def train(texts: DataFrame, lexicon: Lexicon, priors: np.ndarray, rounds: int =
                         pull = -np.exp(log_softmax(own, block))
                         pull[np.arange(len(truth)), truth] += 1
                         flat = block.T.ravel()
-                        order = np.argsort(flat, kind="stable")
-                        rows, first = np.unique(flat[order], return_index=True)
-                        gradient = np.add.reduceat(pull[order % len(truth)], first, axis=0)
+                        rows = np.flatnonzero(np.bincount(flat))
+                        gradient = np.stack([np.bincount(flat, np.tile(p, block.shape[1]))[rows] for p in pull.T], axis=1)
                         squares[rows] += (gradient ** 2).mean(axis=1, keepdims=True)
                         own[rows] += RATE * gradient / np.sqrt(squares[rows])
                     seen += len(classes)
