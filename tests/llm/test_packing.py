@@ -63,7 +63,6 @@ def test_documents_with_odd_rows(spark):
     packed = packing.pack_documents(docs, FILE, end_id=2, capacity=32).collect()
     check(packed, 32)
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     expected = []
     for name, text, _ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]

@@ -36,9 +36,9 @@ def test_word_by_word_gives_the_ids_of_the_whole_text():
     with open(FILE, encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
     rng = random.Random(8)
-    texts = ["".join(rng.choice(["a", "B", "é", " ", " ", "\n", "\t", " ", " ", "\x1c", "'s", "12", "!", "_", "\0", "word"])
+    texts = ["".join(rng.choice(["a", "B", "é", " ", " ", "\n", "\t", " ", " ", "\x1c", "'s", "12", "!", "_", "\0", "word", "<|endoftext|>"])
                      for _ in range(rng.randint(0, 12))) for _ in range(20_000)]
-    whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(texts) == whole
 
 

@@ -4,7 +4,8 @@ A byte-level tokenizer cuts a text into pieces before it merges bytes, and never
 across a space that follows a visible character. So a text can be encoded word by
 word (each with the space before it), and a word that was met before need not be
 encoded again. The pieces of most new words are plain to see, so they go to the merges
-directly, without the tokenizer's own cutting, which takes most of its time.
+directly, without the tokenizer's own cutting, which takes most of its time. Texts in
+which an added token of the tokenizer is written out are encoded whole.
 """
 
 from __future__ import annotations
@@ -43,11 +44,11 @@ def worker_state() -> dict:
 
 
 class WordEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, as the tokenizer does if it is to add no special tokens."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         model = json.loads(definition)["model"]
         self.merges = BPE(model["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]],
                           cache_capacity=0, ignore_merges=model.get("ignore_merges", False))
@@ -86,7 +87,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the new words of all of them are encoded together."""
-        cut = [None if CUT in t or UNSAFE_SPACE.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
+        cut = [None if CUT in t or UNSAFE_SPACE.search(t) or any(a in t for a in self.added) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
         if len(self.known) + len(self.pieces) > REMEMBERED:
             self.known.clear()
             self.pieces.clear()
