@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -39,3 +40,19 @@ def test_removal_keeps_clean_rows_and_columns(spark):
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7, 10]
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
     assert decontamination.contaminated(docs.where(F.lit(False)), bench).count() == 0
+
+
+def test_some_seed_fits_between_replaced_words_at_the_threshold():
+    for size in (15, 16, 17, 18):
+        seeds = [sum(1 << at + i for i, c in enumerate(mask) if c == "1") for mask in decontamination.MASKS for at in range(size - len(mask) + 1)]
+        for replaced in combinations(range(size), size * 3 // 10):
+            bits = sum(1 << i for i in replaced)
+            assert any(not seed & bits for seed in seeds), replaced
+
+
+def test_finds_items_with_every_fourth_word_replaced(spark):
+    words = [f"w{i}" for i in range(40)]
+    changed = [w if i % 4 != 3 else "other" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(["before", *changed, "after"]))], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    assert [(r.item, r.matched_words, r.item_words) for r in decontamination.contaminated(docs, items).collect()] == [(5, 30, 40)]

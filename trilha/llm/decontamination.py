@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trilha.llm.storage import stored, unused_name
 
-#: Seeds of five words each, with their gaps at different places.
-MASKS = ("1101011", "11100101")
+#: Seeds of five words each. Wherever three in ten words are replaced, one of them fits between, in any run of 15 words or more.
+MASKS = ("1101011", "11100101", "110100011", "11111", "101001101", "110111")
 #: Benchmark hashes are sent to every executor up to this count (some 50 MB); beyond it the join shuffles.
 BROADCAST_HASHES = 1_000_000
 
@@ -42,7 +42,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
     An item is contained if at least ``least_share`` of its words stand in the text
     at the places that some seed hit implies; words may be replaced, and a few
-    inserted or left out. Items of fewer words than a mask can't be found. Null
+    inserted or left out. With the default share, items of 15 words or more are found
+    wherever the replaced words stand; shorter ones may be missed if many are
+    replaced, and those of fewer than five words can't be found. Null
     texts and items match nothing, repeated rows are reported as often as they
     occur, null ids are kept as null, and an item that is listed twice is reported
     for each listing. Other columns aren't read.
