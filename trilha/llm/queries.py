@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontamination, maxent, packing, passages, quality, sharding, simhash, token_blocks, toxicity, warc
+from trilha.llm import (decontamination, maxent, negatives, packing, passages, quality, ranking, secret_scan, sharding, simhash,
+                        token_blocks, toxicity, warc)
 from trilha.llm.storage import new_folder, stored
 
 
@@ -94,3 +95,26 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = maxent.score(_table(spark, source_dir, "documents"), ~held_out)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets of every document: counts by pattern, a digest of these spans, and all spans as text."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+    by_pattern = F.filter("found", lambda s: s["kind"].isin(*secret_scan.PATTERNS))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
+    return docs.select("doc_id", *counts, F.sha2(joined(by_pattern).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranking.best_texts(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), top=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; each seventh label is moved on by one, so that labels and vectors disagree at times."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    found = negatives.hard_negatives(_table(spark, source_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank", F.col("negative").alias("negative_id"),
+                        "positive_score", "negative_score")
