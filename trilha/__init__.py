@@ -9,4 +9,4 @@ Every operator is a function over Spark DataFrames built from native column
 expressions, so Catalyst can prune, push down and code-generate the whole plan.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -14,12 +14,13 @@ from trilha.functions.text import (
     strip_whitespace,
     upper_code,
 )
-from trilha.functions.timefmt import iso_utc_text
+from trilha.functions.timefmt import iso_instant, iso_utc_text, utc_date
 
 __all__ = [
     "exact_mean_round2",
     "first_chars",
     "is_ascii_digits",
+    "iso_instant",
     "iso_utc_text",
     "pad_left_zeros",
     "parse_decimal_text",
@@ -28,4 +29,5 @@ __all__ = [
     "round_half_even2",
     "strip_whitespace",
     "upper_code",
+    "utc_date",
 ]

@@ -28,7 +28,9 @@ from trilha.sources import writers as W
 from trilha.sources.raw import source_path
 from trilha.sources.volume import layer_volume
 from trilha.sources.warehouse import BRONZE, GOLD, SILVER, STREAMING, Warehouse, default_warehouse
+from trilha.streaming import compaction
 from trilha.streaming import consumer as C
+from trilha.streaming import derived as D
 from trilha.streaming.topic import read_topic
 
 RAW_TABLES = tuple(s.name for s in P.SOURCE_SPECS)
@@ -520,6 +522,28 @@ def event_bounded_batches(spark: SparkSession, source_dir: str, events_per_file:
     return C.event_files(spark, layout)
 
 
+def event_daily_state_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and return the reported rate per day of publication and state."""
+    layout = _consumed(spark, source_dir)
+    D.count_new_events(spark, layout)
+    return D.daily_state_rates(spark, layout, _tables(spark, source_dir).dim())
+
+
+def event_target_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and compare each municipality's current result with its latest trajectory."""
+    layout = _consumed(spark, source_dir)
+    D.update_current_results(spark, layout)
+    return D.results_against_targets(D.current_results(spark, layout), _tables(spark, source_dir).targets)
+
+
+def event_table_compaction(spark: SparkSession, source_dir: str, events_per_file: int = 1000) -> DataFrame:
+    """Consume the topic into files of ``events_per_file`` events, then rewrite these by publication day."""
+    layout = _consumer_layout(spark, source_dir, "consumidor_compactado")
+    C.consume(spark, _topic_path(source_dir), layout, max_events_per_file=events_per_file)
+    compaction.compact_events(spark, layout)
+    return compaction.files_by_day(spark, layout)
+
+
 def state_target_trajectory_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """State trajectories as one row per publication, state and target year."""
     return I.state_target_trajectory_long(_tables(spark, source_dir).state_targets)

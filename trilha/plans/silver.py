@@ -55,9 +55,18 @@ def integrate(results: DataFrame, targets: DataFrame, key: tuple[str, ...], netw
     t = tg.target_projection(targets, key, "taxa_alfabetizacao_referencia", _TARGET_EXTRAS)
     t = tg.filter_network(t, network)
     joined = tg.left_join_match_flag(r, t, key, "tem_meta")
+    return with_target_status(joined, "taxa_alfabetizacao_observada")
+
+
+def with_target_status(joined: DataFrame, rate: str) -> DataFrame:
+    """Add the target for each row's year, the gap of ``rate`` to it and the status.
+
+    ``joined`` has the year's targets in one column each and says in ``tem_meta`` whether a
+    trajectory was found.
+    """
     by_year = dict(zip(P.TARGET_YEARS, P.TARGET_COLUMNS))
     target = tg.target_for_year(F.col("ano"), by_year, joined.columns)
-    gap = tg.gap_to_target(F.col("taxa_alfabetizacao_observada"), F.col("meta_do_ano"))
+    gap = tg.gap_to_target(F.col(rate), F.col("meta_do_ano"))
     status = tg.target_status(
         F.col("tem_meta"), F.col("ano"), F.col("meta_do_ano"), F.col("diferenca_para_meta"),
         P.FIRST_TARGET_YEAR, _STATUS_LABELS,

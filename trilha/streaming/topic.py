@@ -12,7 +12,7 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def _on_file_system(spark: SparkSession, path: str):
+def on_file_system(spark: SparkSession, path: str):
     """The path and its file system, as Hadoop objects."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,7 +24,7 @@ def split_location(spark: SparkSession, path: str) -> tuple[str, str]:
     The file system tells which it is, whatever the name looks like. A path that
     does not exist yet is a folder.
     """
-    hpath, fs = _on_file_system(spark, path)
+    hpath, fs = on_file_system(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return hpath.getParent().toString(), hpath.getName()
     return path.rstrip("/"), "*"
@@ -32,7 +32,7 @@ def split_location(spark: SparkSession, path: str) -> tuple[str, str]:
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` on its file system if it does not exist yet (a consumer may start first)."""
-    hpath, fs = _on_file_system(spark, folder)
+    hpath, fs = on_file_system(spark, folder)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 
