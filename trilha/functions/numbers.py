@@ -17,9 +17,8 @@ from trilha.functions.text import strip_whitespace
 # leading point), and an optional exponent. Anything else is not a number.
 PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact means: values below this are summed as decimals of 15 integer digits and 18 decimals.
-# From there on neighbouring doubles lie over a tenth apart, so no second decimal is left to decide.
-EXACT_BELOW = 1e15
+# Exact means sum decimals of 15 integer digits and 18 decimals. Beyond these,
+# neighbouring doubles lie over a tenth apart, so no second decimal is left to decide.
 EXACT_DECIMAL = "decimal(33,18)"
 
 
@@ -74,24 +73,34 @@ def round_half_away2(col: Column) -> Column:
     return _positive_zero(F.round(col * 100, 0) / 100)
 
 
+def exact_decimal(col: Column) -> Column:
+    """The decimal value that a double is written as; null where it is too large for cents to exist in a double."""
+    return col.try_cast(EXACT_DECIMAL)
+
+
+def mean_round2(total: Column, summed: Column, plain_total: Column, count: Column) -> Column:
+    """The mean rounded half away to 2 decimals, from sums; null without values.
+
+    ``total`` is the sum of the ``summed`` values that have an exact decimal, and
+    ``plain_total`` that of all ``count`` values as doubles. The first is rounded in
+    integer arithmetic: ``(200 * |total| + n) div (2 * n)`` with the sign restored. Where
+    a value has no exact decimal, or their sum is too large, the second is divided.
+    """
+    n = count.cast("decimal(18,0)")
+    total = total.try_cast(EXACT_DECIMAL)
+    hundredths = F.call_function("div", F.abs(total) * 200 + n, F.when(count > 0, n * 2))
+    exact = F.when(total < 0, -hundredths).otherwise(hundredths).cast("double") / 100
+    return F.when(count > 0, _positive_zero(F.when((summed == count) & total.isNotNull(), exact)
+                                            .otherwise(F.try_divide(plain_total, count))))
+
+
 def exact_mean_round2(col: Column) -> Column:
     """Aggregate: exact mean of the non-null values, rounded half away to 2 decimals.
 
     Summing doubles depends on the order rows arrive in, which can flip a
     rounding tie and with it a rank. Values are summed as exact decimals (their
-    shortest decimal text), and the final ``round(100 * sum / n)`` is done in
-    integer arithmetic: ``(200 * |sum| + n) div (2 * n)`` with the sign restored.
-    Where a value or the sum is too large for cents to exist in a double, the mean
-    is that of the doubles. The sums and the count are ordinary aggregates, so
+    shortest decimal text). The sums and counts are ordinary aggregates, so
     partial aggregation happens before the shuffle.
     """
-    large = F.abs(col) >= EXACT_BELOW
-    small_sum = F.sum(F.when(~large, col.try_cast(EXACT_DECIMAL)))
-    large_sum = F.sum(F.when(large, col))
-    total = small_sum.try_cast(EXACT_DECIMAL)
-    n = F.count(col)
-    count = n.cast("decimal(18,0)")
-    hundredths = F.call_function("div", F.abs(total) * 200 + count, count * 2)
-    exact = F.when(total < 0, -hundredths).otherwise(hundredths).cast("double") / 100
-    rough = (F.coalesce(small_sum.cast("double"), F.lit(0.0)) + F.coalesce(large_sum, F.lit(0.0))) / n
-    return F.when(n > 0, _positive_zero(F.when(large_sum.isNull() & total.isNotNull(), exact).otherwise(rough)))
+    number = exact_decimal(col)
+    return mean_round2(F.try_sum(number), F.count(number), F.sum(col), F.count(col))

@@ -160,6 +160,22 @@ def gate_summary(report: DataFrame) -> DataFrame:
     ).withColumn("liberado", F.col("erros") == 0)
 
 
+def value_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_value: str) -> DataFrame:
+    """The pairs of non-null values that an inner join on ``keys`` (null equals null) brings together, counted.
+
+    Columns: the keys, ``left_value``, ``right_value`` and ``pairs``. Equal values of a key
+    are counted before the join, so that a key with very many rows costs no more than its
+    distinct values.
+    """
+    def counted(df: DataFrame, value: str, name: str) -> DataFrame:
+        return df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias(name)).agg(F.count(F.lit(1)).alias(f"__n_{name}"))
+
+    a, b = counted(left, left_value, "left_value"), counted(right, right_value, "right_value")
+    condition = [a[k].eqNullSafe(b[k]) for k in keys]
+    return a.join(b, condition, "inner").select(
+        *[a[k] for k in keys], "left_value", "right_value", (F.col("__n_left_value") * F.col("__n_right_value")).alias("pairs"))
+
+
 def pairs_within_tolerance(
     left: DataFrame,
     right: DataFrame,

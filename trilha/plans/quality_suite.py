@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trilha.functions import is_ascii_digits
+from trilha.functions import is_ascii_digits, round_half_away2
 from trilha.operators import quality as Q
+from trilha.operators import targets as tg
 from trilha.operators.quality import ERROR, WARNING, Check
 from trilha.plans import gold as G
 from trilha.plans import preset as P
@@ -34,6 +35,11 @@ def _required(spec: P.TableSpec, pattern: tuple[str, ...]) -> list[str]:
     return [c.format(entity=spec.entity) for c in pattern]
 
 
+def required_columns(spec: P.TableSpec) -> list[str]:
+    """The columns of a silver table in which nulls are checked."""
+    return _required(spec, REQUIRED_RESULT if spec.role == "resultado" else REQUIRED_TARGET) if spec.entity else []
+
+
 def unique_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """check_unique_key rows, one per table given."""
     out = None
@@ -171,18 +177,27 @@ def result_coverage(state_results: DataFrame, state_targets: DataFrame) -> DataF
     return Q.run_checks(per_state, [chk])
 
 
+_ENVELOPE_RATES = tuple(f"taxa_rede_{n}" for n in (P.STATE_NETWORK, P.MUNICIPAL_NETWORK, P.PUBLIC_NETWORK))
+
+
+def outside_envelope(tolerance: float = P.ENVELOPE_TOLERANCE) -> Column:
+    """True for rows of the network pivot whose public-network rate lies outside the other two, all three given."""
+    t2, t3, t5 = (F.col(c) for c in _ENVELOPE_RATES)
+    complete = t2.isNotNull() & t3.isNotNull() & t5.isNotNull()
+    return complete & ((t5 < F.least(t2, t3) - F.lit(tolerance)) | (t5 > F.greatest(t2, t3) + F.lit(tolerance)))
+
+
 def envelope(results: DataFrame, tolerance: float = P.ENVELOPE_TOLERANCE) -> DataFrame:
     """check_aggregate_envelope: the public-network rate lies between the other two, within tolerance.
 
     No row when some network has no rate anywhere in the pivot.
     """
     pv = G.network_pivot(results)
-    t2, t3, t5 = (F.col(f"taxa_rede_{n}") for n in (P.STATE_NETWORK, P.MUNICIPAL_NETWORK, P.PUBLIC_NETWORK))
+    t2, t3, t5 = (F.col(c) for c in _ENVELOPE_RATES)
     complete = t2.isNotNull() & t3.isNotNull() & t5.isNotNull()
-    outside = (t5 < F.least(t2, t3) - F.lit(tolerance)) | (t5 > F.greatest(t2, t3) + F.lit(tolerance))
     chk = Check(
         "consistencia", f"check_aggregate_envelope:{P.RESULT_MUNICIPAL.name}", ERROR,
-        {"n": Q.count_rows_if(complete & outside), "groups": Q.count_rows_if(complete),
+        {"n": Q.count_rows_if(outside_envelope(tolerance)), "groups": Q.count_rows_if(complete),
          "h2": Q.count_rows_if(t2.isNotNull()), "h3": Q.count_rows_if(t3.isNotNull()), "h5": Q.count_rows_if(t5.isNotNull())},
         lambda m: m["n"], lambda m: m["n"] == 0,
         lambda m: F.format_string("%d of %d groups outside the envelope", m["n"], m["groups"]),
@@ -207,6 +222,22 @@ def reconciliation(results: DataFrame, targets: DataFrame,
     return Q.run_checks(counts, [chk])
 
 
+def reconciliation_deviations(results: DataFrame, targets: DataFrame) -> DataFrame:
+    """How far reference rates lie from the observed municipal-network rates, per year.
+
+    One row per year and difference, rounded to 2 decimals: the pairs of target and result
+    row that have it, and the percentage of the year's pairs with this difference or a
+    smaller one. Pairs with a null rate are left out. Columns: ano, desvio, pares,
+    percentual_ate.
+    """
+    r = tg.filter_network(results, P.MUNICIPAL_NETWORK)
+    pairs = Q.value_pairs(targets, r, ["ano", P.ID_COLUMN], "taxa_alfabetizacao_referencia", "taxa_alfabetizacao_observada")
+    counted = pairs.groupBy("ano", round_half_away2(F.abs(F.col("left_value") - F.col("right_value"))).alias("desvio")).agg(F.sum("pairs").alias("pares"))
+    # One row for each year and difference from here on.
+    year = Window.partitionBy("ano")
+    return counted.withColumn("percentual_ate", F.sum("pares").over(year.orderBy("desvio")) * F.lit(100.0) / F.sum("pares").over(year))
+
+
 def quality_report(
     results: DataFrame,
     state_results: DataFrame,

@@ -18,6 +18,7 @@ from trilha.operators import events as E
 from trilha.operators import standardize as st
 from trilha.operators.parallelism import spread_partitions
 from trilha.operators.quality import gate_summary, run_checks
+from trilha.plans import dossier, forecast, peers, quarantine
 from trilha.plans import gold as G
 from trilha.plans import insights as I
 from trilha.plans import jobs as J
@@ -186,6 +187,14 @@ def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                            _warehouse(spark, source_dir))
 
 
+def quarantine_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sources to gold without the rows that break a blocking rule; returns these rows with their reasons."""
+    rows, released = quarantine.refresh_with_quarantine(spark, _sources(source_dir), _tables(spark, source_dir).dim(),
+                                                        _warehouse(spark, source_dir))
+    LOG.info("refresh with quarantine: gold %s", "published" if released else "left as it was")
+    return rows
+
+
 def trend_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipalities per trend label, largest first."""
     t = _tables(spark, source_dir)
@@ -360,6 +369,12 @@ def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return QS.reconciliation(t.results, t.targets)
 
 
+def reconciliation_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many reference rates lie how far from the observed rate, per year."""
+    t = _tables(spark, source_dir)
+    return QS.reconciliation_deviations(t.results, t.targets)
+
+
 # ------------------------------------------------------------------ storage reports
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,6 +463,18 @@ def state_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.state_rank_change(_state_indicator_plan(_tables(spark, source_dir)))
 
 
+def peer_comparison(spark: SparkSession, source_dir: str, largest_difference: float = 2.0) -> DataFrame:
+    """Each municipality's 2024 rate against those of its region that had a similar rate in 2023."""
+    t = _tables(spark, source_dir)
+    return peers.compare_with_peers(G.temporal_evolution(t.results, t.dim()), largest_difference)
+
+
+def rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipality's rate forecast one year ahead, with a fifth of them kept out of training."""
+    t = _tables(spark, source_dir)
+    return forecast.forecast_rates(G.with_geography(G.year_pivot(t.results), t.dim()))
+
+
 # ------------------------------------------------------------------ events
 
 def _topic_path(source_dir: str) -> str:
@@ -544,6 +571,12 @@ def event_table_compaction(spark: SparkSession, source_dir: str, events_per_file
     return compaction.files_by_day(spark, layout)
 
 
+def municipality_dossier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results, trajectories and the latest event rate of each municipality in one nested record."""
+    t = _tables(spark, source_dir)
+    return dossier.gather(t.results, t.targets, latest_event_rate(spark, source_dir), t.dim())
+
+
 def state_target_trajectory_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """State trajectories as one row per publication, state and target year."""
     return I.state_target_trajectory_long(_tables(spark, source_dir).state_targets)

@@ -1,7 +1,8 @@
 """Write policies: whole-table overwrite, conditional partitioning, sorted and gold writes.
 
-Every write replaces the whole table (static partition overwrite), so a rerun
-leaves no stale file or partition behind and gives identical tables.
+A write replaces the whole table (static partition overwrite), so a rerun leaves no
+stale file or partition behind and gives identical tables. Only where the caller asks for
+it are the partitions that get no rows left as they are.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ def overwrite_parquet(
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
     max_records_per_file: int | None = None,
+    keep_other_partitions: bool = False,
 ) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing every previous file and partition."""
+    """Write ``df`` as Parquet at ``path``, replacing every previous file and partition.
+
+    With ``keep_other_partitions``, only partitions that ``df`` has rows for are replaced.
+    """
     w = (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .option("compression", compression)
     )
     if max_records_per_file:
@@ -58,7 +63,7 @@ def write_adaptive(
 
 
 def write_counted(df: DataFrame, path: str, order: Sequence[Column], partition_by: Sequence[str] = (),
-                  compression: str = "zstd") -> int:
+                  compression: str = "zstd", keep_other_partitions: bool = False) -> int:
     """Write ``df`` so that files in name order hold its rows in ``order``; returns the rows written.
 
     Rows are range-partitioned by all columns of ``order`` and sorted within each
@@ -70,5 +75,6 @@ def write_counted(df: DataFrame, path: str, order: Sequence[Column], partition_b
     """
     obs = Observation("rows_written")
     ranges = df.repartitionByRange(*order).observe(obs, F.count(F.lit(1)).alias("rows"))
-    overwrite_parquet(ranges.sortWithinPartitions(*order), path, partition_by, compression)
+    overwrite_parquet(ranges.sortWithinPartitions(*order), path, partition_by, compression,
+                      keep_other_partitions=keep_other_partitions)
     return int(obs.get["rows"])
