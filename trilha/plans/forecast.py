@@ -30,7 +30,7 @@ def _inputs(rows: DataFrame, year: int) -> DataFrame:
     score, plausible = F.col(f"media_{year}"), F.col(f"media_{year}").between(*P.SCORE_RANGE)
     return rows.select("*", F.greatest(F.lit(_LOW), F.least(F.lit(_HIGH), f"taxa_{year}")).alias("taxa"),
                        F.when(plausible, score).alias("nota"), F.coalesce(plausible, F.lit(False)).cast("double").alias("tem_nota"),
-                       *[F.coalesce(c, F.lit("")).alias(f"__{c}") for c in ("sigla_uf", "regiao")])
+                       *[F.coalesce(c, F.lit("?")).alias(f"__{c}") for c in ("sigla_uf", "regiao")])
 
 
 def forecast_rates(pivot: DataFrame) -> DataFrame:
