@@ -22,12 +22,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trilha.llm.texts import slices
 from trilha.llm.tokenizing import word_encoder
 
 BLOCK = 1024
 HEAD = 7
 #: A segment is closed after the document that brings it to so many ids.
 SEGMENT = 1 << 18
+#: Bytes of text encoded at a time, so that words that they share are looked up once.
+PIECE_BYTES = 1 << 20
+
+
+def _bit_places(width: int) -> list[tuple[int, int, int]]:
+    """For each of 64 values of ``width`` bits in a row: its number, the 64-bit word in which it starts, and the bits before it there."""
+    return [(i, *divmod(i * width, 64)) for i in range(64)]
+
+
+def squeeze(values: np.ndarray, width: int) -> np.ndarray:
+    """Rows of values, each a multiple of 64, as rows of bytes with the low ``width`` bits of each value, lowest bit first."""
+    values = values.astype("<u8").reshape(len(values), -1, 64) & np.uint64((1 << width) - 1)
+    words = np.zeros((*values.shape[:2], width + 1), "<u8")
+    for i, word, shift in _bit_places(width):
+        words[:, :, word] |= values[:, :, i] << np.uint64(shift)
+        if shift + width > 64:
+            words[:, :, word + 1] |= values[:, :, i] >> np.uint64(64 - shift)
+    return np.ascontiguousarray(words[:, :, :width]).reshape(len(values), -1).view(np.uint8)
+
+
+def stretch(rows: np.ndarray, width: int) -> np.ndarray:
+    """The values that ``squeeze`` made into ``rows``."""
+    if not width:
+        return np.zeros((len(rows), BLOCK), "<u4")
+    words = np.ascontiguousarray(rows).view("<u8").reshape(len(rows), -1, width)
+    values = np.empty((*words.shape[:2], 64), "<u8")
+    for i, word, shift in _bit_places(width):
+        values[:, :, i] = words[:, :, word] >> np.uint64(shift)
+        if shift + width > 64:
+            values[:, :, i] |= words[:, :, word + 1] << np.uint64(64 - shift)
+    return (values & np.uint64((1 << width) - 1)).astype("<u4").reshape(len(rows), -1)
 
 
 def pack(ids: np.ndarray, percentile: float = 95) -> bytes:
@@ -44,8 +76,7 @@ def pack(ids: np.ndarray, percentile: float = 95) -> bytes:
     packed: list[bytes] = [b""] * blocks
     for width in np.unique(widths).tolist():
         chosen = np.flatnonzero(widths == width)
-        bits = np.unpackbits(over[chosen].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
-        rows = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little")
+        rows = squeeze(over[chosen], width)
         exceptions = over[chosen] >> np.uint32(width) if width < 32 else np.zeros((len(chosen), BLOCK), np.uint32)
         for block, row, extra in zip(chosen.tolist(), rows, exceptions):
             at = np.flatnonzero(extra)
@@ -55,25 +86,33 @@ def pack(ids: np.ndarray, percentile: float = 95) -> bytes:
     return np.array([count, blocks, *starts], "<u4").tobytes() + b"".join(packed)
 
 
+def unpack_blocks(segment: bytes, blocks: list[int]) -> np.ndarray:
+    """The ids of some blocks, found through the index, one after the other; the last block of a segment may be shorter."""
+    count, total = np.frombuffer(segment, "<u4", 2).tolist()
+    starts = np.frombuffer(segment, "<u4", total + 1, 8)[blocks].tolist()
+    widths = np.array([segment[at + 4] for at in starts], np.int64)
+    ids = np.empty((len(blocks), BLOCK), "<u4")
+    for width in np.unique(widths).tolist():
+        chosen = np.flatnonzero(widths == width)
+        rows = b"".join([segment[starts[i] + HEAD:starts[i] + HEAD + BLOCK * width // 8] for i in chosen.tolist()])
+        ids[chosen] = stretch(np.frombuffer(rows, np.uint8).reshape(len(chosen), -1), width)
+    for row, at, width in zip(ids, starts, widths.tolist()):
+        row += np.frombuffer(segment, "<u4", 1, at)[0]
+        exceptions, at = int.from_bytes(segment[at + 5:at + 7], "little"), at + HEAD + BLOCK * width // 8
+        if exceptions:
+            row[np.frombuffer(segment, "<u2", exceptions, at)] = np.frombuffer(segment, "<u4", exceptions, at + 2 * exceptions)
+    ids = ids.ravel()
+    return ids[:len(ids) - (total * BLOCK - count if blocks and blocks[-1] == total - 1 else 0)]
+
+
 def unpack_block(segment: bytes, block: int) -> np.ndarray:
-    """The ids of one block, found through the index; the last block may be shorter."""
-    count = int(np.frombuffer(segment, "<u4", 1)[0])
-    at = int(np.frombuffer(segment, "<u4", 1, 8 + 4 * block)[0])
-    least, width = np.frombuffer(segment, "<u4", 1, at)[0], segment[at + 4]
-    exceptions = int(np.frombuffer(segment, "<u2", 1, at + 5)[0])
-    bits = np.zeros((BLOCK, 32), np.uint8)
-    size = BLOCK * width // 8
-    bits[:, :width] = np.unpackbits(np.frombuffer(segment, np.uint8, size, at + HEAD), bitorder="little").reshape(BLOCK, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel() + least
-    at += HEAD + size
-    ids[np.frombuffer(segment, "<u2", exceptions, at)] = np.frombuffer(segment, "<u4", exceptions, at + 2 * exceptions)
-    return ids[:count - block * BLOCK]
+    """The ids of one block."""
+    return unpack_blocks(segment, [block])
 
 
 def unpack(segment: bytes) -> np.ndarray:
     """All ids of a segment."""
-    blocks = int(np.frombuffer(segment, "<u4", 1, 4)[0])
-    return np.concatenate([np.zeros(0, np.uint32), *(unpack_block(segment, b) for b in range(blocks))]).astype("<u4")
+    return unpack_blocks(segment, list(range(int(np.frombuffer(segment, "<u4", 1, 4)[0]))))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
@@ -97,8 +136,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                 "tokens": pack(np.frombuffer(b"".join(parts), "<u4"))}], schema=schema)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                piece = batch.slice(start, 64)
+            for piece in slices(batch, "text", PIECE_BYTES):
                 for name, ids in zip(piece["id"].to_pylist(), encoder().encode([t or "" for t in piece["text"].to_pylist()])):
                     names.append(name)
                     parts.append(ids + end)
