@@ -28,6 +28,8 @@ UNSAFE_SPACE = re.compile(r" (?<=\s )(?!\S)")
 #: Words of Latin letters, digits, ASCII punctuation and line breaks, and the pieces that the tokenizer cuts them into.
 LETTERS, MARKS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"!-/:-@\[-`{-~"
 PLAIN_WORD = re.compile(rf" ?[{LETTERS}0-9{MARKS}\n]+")
+#: Texts of these and spaces are cut into pieces at once.
+PLAIN_TEXT = re.compile(rf"[{LETTERS}0-9{MARKS}\n ]*")
 PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[{MARKS}]+|\s+(?!\S)|\s+")
 #: Byte-level vocabularies write a byte as the character of its number if that is visible, else as one from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -86,11 +88,18 @@ class WordEncoder:
         self.known.update(zip(other, self._fresh(other)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; the new words of all of them are encoded together."""
-        cut = [None if CUT in t or UNSAFE_SPACE.search(t) or any(a in t for a in self.added) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
+        """Ids of each text; the new pieces and words of all of them are encoded together."""
         if len(self.known) + len(self.pieces) > REMEMBERED:
             self.known.clear()
             self.pieces.clear()
+        plain = [PIECE.findall(t) if PLAIN_TEXT.fullmatch(t) and not any(a in t for a in self.added) else None for t in texts]
+        self._merge(list(set().union(*filter(None, plain)).difference(self.pieces)))
+        other = iter(self._by_word([t for t, p in zip(texts, plain) if p is None]))
+        return [next(other) if p is None else b"".join(map(self.pieces.__getitem__, p)) for p in plain]
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that hold other characters, of which only some words can be cut here."""
+        cut = [None if CUT in t or UNSAFE_SPACE.search(t) or any(a in t for a in self.added) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
         self._learn(list(set(chain.from_iterable(filter(None, cut))).difference(self.known)))
         whole = iter(self._fresh([t for t, c in zip(texts, cut) if c is None]))
         return [next(whole) if c is None else b"".join(map(self.known.__getitem__, c)) for c in cut]
