@@ -56,3 +56,45 @@ def test_finds_items_with_every_fourth_word_replaced(spark):
     docs = spark.createDataFrame([(1, " ".join(["before", *changed, "after"]))], "doc_id long, text string")
     items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
     assert [(r.item, r.matched_words, r.item_words) for r in decontamination.contaminated(docs, items).collect()] == [(5, 30, 40)]
+
+
+def test_scattered_pieces_are_no_item_but_short_items_are_found_whole(spark):
+    filler = lambda n: [f"f{n}x{i}" for i in range(300)]
+    words = [f"w{i}" for i in range(20)]
+    pieces = [words[i:i + 5] for i in (10, 0, 15, 5)]
+    scattered = [w for n, piece in enumerate(pieces) for w in piece + filler(n)]
+    texts = {1: scattered, 2: ["one", "Two,", "three"], 3: ["one", "two", "and", "three"], 4: words, 5: ["word"] * 5000, 6: ["only"]}
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "one two three"), (3, "Only!"), (4, "..."), (5, "word " * 12)], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.id, r.item) for r in found) == [(2, 2), (4, 1), (5, 5), (6, 3)]
+
+
+def best_alignment(text, item):
+    """Most words of ``item`` that stand near their places under any alignment that some run of five matching words fixes."""
+    best = 0
+    for offset in range(-len(item), len(text)):
+        word = lambda at: text[offset + at] if 0 <= offset + at < len(text) else None
+        if any(all(word(at + i) == item[at + i] for i, c in enumerate(mask) if c == "1") for mask in decontamination.MASKS for at in range(len(item) - len(mask) + 1)):
+            drift = decontamination.DRIFT
+            best = max(best, sum(w in text[max(0, offset + at - drift):max(0, offset + at + drift + 1)] for at, w in enumerate(item)))
+    return best
+
+
+def test_same_matches_as_comparing_all_alignments(spark):
+    rng = random.Random(12)
+    items = [[f"v{rng.randrange(60)}" for _ in range(rng.randint(5, 25))] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        text = [f"v{rng.randrange(60)}" for _ in range(rng.randint(0, 30))]
+        for _ in range(rng.randint(0, 2)):
+            piece = [w if rng.random() > 0.2 else "other" for w in rng.choice(items)]
+            if rng.random() < 0.5:
+                piece.insert(rng.randrange(len(piece)), "more")
+            at = rng.randint(0, len(text))
+            text[at:at] = piece[rng.randint(0, 3):]
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    expected = {(i, j, n) for i, t in enumerate(texts) for j, item in enumerate(items) if (n := best_alignment(t, item)) >= 0.7 * len(item)}
+    assert {(r.id, r.item, r.matched_words) for r in decontamination.contaminated(docs, bench).collect()} == expected and len(expected) > 50
