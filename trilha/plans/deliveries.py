@@ -19,7 +19,8 @@ from trilha.plans import jobs as J
 from trilha.plans import preset as P
 from trilha.plans import silver as S
 from trilha.sources import writers as W
-from trilha.sources.warehouse import GOLD, SILVER, Warehouse
+from trilha.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from trilha.streaming.versions import Versions
 
 YEAR = P.PARTITION_COLUMN
 Years = set[int | None]
@@ -91,3 +92,32 @@ def rows_per_year(spark: SparkSession, warehouse: Warehouse, replaced: Years) ->
     for part in counted[1:]:
         out = out.unionByName(part)
     return out
+
+
+def changes(stored: DataFrame, new: DataFrame, key: tuple[str, ...], rate: str) -> DataFrame:
+    """What ``new`` adds to ``stored``, withdraws from it or corrects, both with one row per ``key``.
+
+    Both are stacked and grouped once, with nulls as values of the key. Columns: the key,
+    mudanca (incluida, retirada or corrigida), taxa_antes, taxa_depois.
+    """
+    none = F.lit(None).cast("double")
+    before = stored.select(*key, F.lit(True).alias("antes"), F.lit(False).alias("depois"), F.col(rate).alias("taxa_antes"), none.alias("taxa_depois"))
+    after = new.select(*key, F.lit(False).alias("antes"), F.lit(True).alias("depois"), none.alias("taxa_antes"), F.col(rate).alias("taxa_depois"))
+    met = before.unionByName(after).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("antes", "depois", "taxa_antes", "taxa_depois")])
+    change = (F.when(~F.col("antes"), "incluida").when(~F.col("depois"), "retirada")
+              .when(~F.col("taxa_antes").eqNullSafe(F.col("taxa_depois")), "corrigida"))
+    return met.withColumn("mudanca", change).filter("mudanca is not null").select(*key, "mudanca", "taxa_antes", "taxa_depois")
+
+
+def replace_delivery(spark: SparkSession, new: DataFrame, warehouse: Warehouse, name: str, key: tuple[str, ...], rate: str) -> DataFrame:
+    """Store ``new`` in place of the delivery before it, after writing the list of what changes.
+
+    Returns that list; the first delivery includes all its rows. A run that is stopped
+    before the new delivery is whole leaves the old one in force, and is repeated.
+    """
+    table, lists = Versions(warehouse.path(BRONZE, f"{name}_entregas")), Versions(warehouse.path(BRONZE, f"{name}_mudancas"))
+    current = table.newest(spark)
+    stored = table.read(spark, current) if current else new.limit(0)
+    lists.write(changes(stored, new, key, rate), current + 1)
+    table.write(new, current + 1)
+    return lists.read(spark, current + 1)

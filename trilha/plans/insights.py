@@ -7,10 +7,12 @@ shuffle, and joins only where both sides are already reduced per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trilha.functions import round_half_away2
+from trilha.functions import parse_decimal_text, round_half_away2
 from trilha.operators import analytics as an
 from trilha.operators import events as E
 from trilha.operators import targets as tg
@@ -124,7 +126,7 @@ def state_rank_change(state_indicator: DataFrame) -> DataFrame:
     return out.withColumn("mudanca", (F.col(f"posicao_{y0}") - F.col(f"posicao_{y1}")).cast("bigint"))
 
 
-def approx_distinct_municipalities(results: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_municipalities(results: DataFrame, relative_error: float = 0.003) -> DataFrame:
     """Per year: estimated distinct municipalities (HyperLogLog++) and the exact row count."""
     return results.groupBy("ano").agg(
         F.approx_count_distinct(P.ID_COLUMN, relative_error).cast("bigint").alias("municipios_estimados"),
@@ -340,3 +342,52 @@ def network_gap_by_state(network_pivot: DataFrame, dim: DataFrame) -> DataFrame:
         F.count_if(g < 0).cast("bigint").alias("estadual_acima"),
         exact_mean_round2(g).alias("diferenca_media"),
     )
+
+
+def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What every column of some text tables holds.
+
+    Values are counted per column before anything else, so a frequent one costs a row per
+    partition. Columns: tabela, coluna, linhas, nulos, distintos, numericos, minimo and
+    maximo (of the values that read as numbers), valor_frequente (of equally frequent ones
+    the first by code points) and ocorrencias.
+    """
+    def values(name: str, df: DataFrame) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in df.columns])).alias("c")
+        counted = df.select(cells).groupBy("c.coluna", "c.valor").agg(F.count(F.lit(1)).alias("n"))
+        # One line per column without any row behind it, for empty tables.
+        listed = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "coluna string, valor string, n long")
+        return counted.unionByName(listed).select(F.lit(name).alias("tabela"), "coluna", "valor", "n")
+
+    parts = [values(name, df) for name, df in tables.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    given, number = F.col("valor").isNotNull(), parse_decimal_text(F.col("valor"))
+    first = F.min(F.when(given, F.struct((-F.col("n")).alias("n"), "valor")))
+    return stacked.groupBy("tabela", "coluna").agg(
+        F.sum("n").alias("linhas"), F.sum(F.when(given, 0).otherwise(F.col("n"))).alias("nulos"), F.count_if(given).alias("distintos"),
+        F.sum(F.when(number.isNotNull(), F.col("n")).otherwise(0)).alias("numericos"), F.min(number).alias("minimo"), F.max(number).alias("maximo"),
+        first["valor"].alias("valor_frequente"), F.coalesce(-first["n"], F.lit(0)).cast("bigint").alias("ocorrencias"))
+
+
+def joint_series(results: DataFrame, streamed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Published and streamed rates in one series per municipality, each with the change since the year before it.
+
+    Of a year's published municipal-network rates the largest counts; the streamed one
+    stands in only where there is none. Columns: id_municipio, ano, sigla_uf, regiao, taxa,
+    fonte (batch or streaming), ano_anterior, variacao.
+    """
+    from trilha.plans.gold import with_geography
+
+    key, none = (P.ID_COLUMN, "ano"), F.lit(None).cast("double")
+    published = tg.drop_incomplete(tg.filter_network(results, P.MUNICIPAL_NETWORK), (*key, "taxa_alfabetizacao_observada"))
+    both = published.select(*key, F.col("taxa_alfabetizacao_observada").alias("batch"), none.alias("streaming")).unionByName(
+        streamed.select(*key, none.alias("batch"), F.col("taxa_alfabetizacao").alias("streaming")))
+    yearly = both.groupBy(*key).agg(F.max("batch").alias("batch"), F.max("streaming").alias("streaming")).select(
+        *key, F.coalesce("batch", "streaming").alias("taxa"), F.when(F.col("batch").isNotNull(), "batch").otherwise("streaming").alias("fonte"))
+    # A municipality has one row per year here.
+    series = Window.partitionBy(P.ID_COLUMN).orderBy("ano")
+    return with_geography(yearly.withColumn("ano_anterior", F.lag("ano").over(series))
+                          .withColumn("variacao", round_half_away2(F.col("taxa") - F.lag("taxa").over(series))), dim).select(
+        *key, "sigla_uf", "regiao", "taxa", "fonte", "ano_anterior", "variacao")

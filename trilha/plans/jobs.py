@@ -24,7 +24,7 @@ from trilha.plans import preset as P
 from trilha.plans import quality_suite as QS
 from trilha.plans import silver as S
 from trilha.sources import writers as W
-from trilha.sources.raw import file_name_of, try_read_text_table, utc_now_text, with_audit_columns
+from trilha.sources.raw import file_name_of, read_text_table, try_read_text_table, utc_now_text, with_audit_columns
 from trilha.sources.volume import file_sizes
 from trilha.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -106,6 +106,28 @@ def ingest_bronze(spark: SparkSession, sources: Mapping[str, str], warehouse: Wa
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
+def land_csv_deliveries(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], warehouse: Warehouse, name: str,
+                        ingested_at: str | None = None) -> DataFrame:
+    """Land CSV deliveries of one table, whose headers may differ, as one bronze table of text.
+
+    Columns are matched by name. One that a delivery lacks is null there, and one that
+    ``columns`` doesn't name comes after those it does. An empty field is null, quoted or
+    not; every other value is kept character for character, line breaks included.
+    """
+    instant, landed = ingested_at or utc_now_text(), None
+    for path in paths:
+        text = read_text_table(spark, path, quoted_line_breaks=True)
+        text = text.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in text.columns])
+        part = with_audit_columns(text, instant, file_name_of(path))
+        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    data = [c for c in landed.columns if c not in (P.AUDIT_FILE, P.AUDIT_TIME)]
+    missing = {c: F.lit(None).cast("string") for c in columns if c not in data}
+    ordered = [*columns, *[c for c in data if c not in columns], P.AUDIT_FILE, P.AUDIT_TIME]
+    table = warehouse.path(BRONZE, name)
+    W.overwrite_parquet((landed.withColumns(missing) if missing else landed).select(*ordered), table)
+    return spark.read.parquet(table)
+
+
 def read_bronze(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame | None:
     """A bronze table with every column as text, partition column included; None if absent.
 

@@ -469,6 +469,23 @@ def peer_comparison(spark: SparkSession, source_dir: str, largest_difference: fl
     return peers.compare_with_peers(G.temporal_evolution(t.results, t.dim()), largest_difference)
 
 
+def suspect_changes(spark: SparkSession, source_dir: str, limit: float = 5.0) -> DataFrame:
+    """Municipalities whose rate moved far out of line with their state."""
+    t = _tables(spark, source_dir)
+    return peers.suspect_changes(G.temporal_evolution(t.results, t.dim()), limit)
+
+
+def proficiency_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities grouped by how their pupils spread over the proficiency levels."""
+    return peers.proficiency_profiles(_tables(spark, source_dir).results)
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every column of the five raw sources holds."""
+    t = _tables(spark, source_dir)
+    return I.source_profile({name: t.text(name) for name in RAW_TABLES})
+
+
 def rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each municipality's rate forecast one year ahead, with a fifth of them kept out of training."""
     t = _tables(spark, source_dir)
@@ -563,6 +580,16 @@ def event_target_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.results_against_targets(D.current_results(spark, layout), _tables(spark, source_dir).targets)
 
 
+def hybrid_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and store published and streamed rates as one series per municipality."""
+    layout, t = _consumed(spark, source_dir), _tables(spark, source_dir)
+    D.update_current_results(spark, layout)
+    joint = I.joint_series(t.results, D.current_results(spark, layout), t.dim())
+    path = _warehouse(spark, source_dir).path(GOLD, "serie_conjunta")
+    W.write_counted(joint, path, [F.asc(P.ID_COLUMN), F.asc("ano")])
+    return spark.read.parquet(path)
+
+
 def event_table_compaction(spark: SparkSession, source_dir: str, events_per_file: int = 1000) -> DataFrame:
     """Consume the topic into files of ``events_per_file`` events, then rewrite these by publication day."""
     layout = _consumer_layout(spark, source_dir, "consumidor_compactado")

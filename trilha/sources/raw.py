@@ -28,8 +28,13 @@ def _format_of(path: str) -> str:
     return {".csv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "json"}.get(ext, "parquet")
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw table with every column as text; raise ``AnalysisException`` if missing."""
+def read_text_table(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
+    """Read a raw table with every column as text; raise ``AnalysisException`` if missing.
+
+    CSV fields may stand in double quotes, with quotes inside doubled. Line breaks inside
+    quotes need ``quoted_line_breaks``: each file is then read by a single task, as it
+    can't be split at line breaks any more.
+    """
     fmt = _format_of(path)
     if fmt == "csv":
         df = (
@@ -37,6 +42,7 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", False)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("multiLine", quoted_line_breaks)
             .csv(path)
         )
     else:
