@@ -61,7 +61,7 @@ def suspect_changes(evolution: DataFrame, limit: float = 5.0) -> DataFrame:
         (F.col("__spread") / 400).alias("dispersao_uf"), "municipios_uf")
 
 
-def proficiency_profiles(results: DataFrame, groups: int = 6, year: int = P.TREND_YEARS[1], starts: int = 4) -> DataFrame:
+def proficiency_profiles(results: DataFrame, groups: int = 6, year: int = P.TREND_YEARS[1], starts: int = 2) -> DataFrame:
     """Municipalities grouped by how their pupils spread over the proficiency levels.
 
     K-means over the distinct mean profiles, each weighted by the municipalities that have
