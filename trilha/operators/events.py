@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trilha.functions.numbers import parse_decimal_text
+
 BLANK = "em_branco"
 ACCEPTED = "aceito"
 REJECTED = "rejeitado"
@@ -154,13 +156,14 @@ def keep_in_place(col: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, col)
 
 
-def classify(df: DataFrame, line: str = "linha") -> DataFrame:
+def classify(df: DataFrame, line: str = "linha", lenient: bool = False) -> DataFrame:
     """Add ``estado``, ``motivo``, ``conteudo`` (trimmed line) and the event fields.
 
     Event fields are typed as stored for accepted events: text fields when JSON
     strings, integer fields when JSON integers, numbers when JSON numbers,
-    otherwise null; ``id_municipio`` is its seven-digit text. The work is
-    staged in a few projections so each costly expression runs once per line.
+    otherwise null; ``id_municipio`` is its seven-digit text. With ``lenient``, an
+    id may have white space around it and a rate may be a number written as text.
+    The work is staged in a few projections so each costly expression runs once per line.
     """
     fields = REQUIRED_FIELDS + OPTIONAL_FIELDS
     text = F.col("conteudo")
@@ -177,14 +180,14 @@ def classify(df: DataFrame, line: str = "linha") -> DataFrame:
 
     absent = F.coalesce(*[F.when(f[n].isNull() | F.is_variant_null(f[n]), F.lit(MISSING_FIELD + n))
                           for n in REQUIRED_FIELDS])
-    id_text = F.when(tid == "STRING", F.try_variant_get(f[ID_FIELD], "$", "string")).when(
+    id_string = F.try_variant_get(f[ID_FIELD], "$", "string")
+    id_text = F.when(tid == "STRING", trimmed_line(id_string) if lenient else id_string).when(
         _is_integer(tid), F.try_variant_get(f[ID_FIELD], "$", "bigint").cast("string")
     )
-    staged = staged.withColumns({
-        "__absent": absent,
-        "__id": id_text,
-        "__rate": F.when(_is_number(trate), F.try_variant_get(f[RATE_FIELD], "$", "double")),
-    })
+    rate_number = F.when(_is_number(trate), F.try_variant_get(f[RATE_FIELD], "$", "double"))
+    if lenient:
+        rate_number = rate_number.when(trate == "STRING", parse_decimal_text(F.try_variant_get(f[RATE_FIELD], "$", "string")))
+    staged = staged.withColumns({"__absent": absent, "__id": id_text, "__rate": rate_number})
     id_ok = F.coalesce(F.col("__id").rlike(r"\A[0-9]{7}\z"), F.lit(False))
     rate = F.col("__rate")
     rate_ok = F.coalesce((rate >= F.lit(RATE_BOUNDS[0])) & (rate <= F.lit(RATE_BOUNDS[1])), F.lit(False))
@@ -210,7 +213,7 @@ def classify(df: DataFrame, line: str = "linha") -> DataFrame:
         typed[n] = F.when(_is_integer(t[n]), F.try_variant_get(f[n], "$", "bigint"))
     for n in NUMBER_FIELDS:
         typed[n] = F.when(_is_number(t[n]), F.try_variant_get(f[n], "$", "double"))
-    typed[ID_FIELD] = F.col("__id")
+    typed[ID_FIELD], typed[RATE_FIELD] = F.col("__id"), F.col("__rate")
     accepted = F.col("estado") == ACCEPTED
     out = staged.withColumns({n: F.when(accepted, typed[n]) for n in EVENT_COLUMNS})
     helpers = [c for c in out.columns if c.startswith("__")]

@@ -29,7 +29,7 @@ from trilha.sources import writers as W
 from trilha.sources.raw import source_path
 from trilha.sources.volume import layer_volume
 from trilha.sources.warehouse import BRONZE, GOLD, SILVER, STREAMING, Warehouse, default_warehouse
-from trilha.streaming import compaction
+from trilha.streaming import compaction, history, repair
 from trilha.streaming import consumer as C
 from trilha.streaming import derived as D
 from trilha.streaming.topic import read_topic
@@ -590,6 +590,21 @@ def hybrid_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def event_rate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic (resuming) and return each municipality's reported rate as periods of validity."""
+    layout = _consumed(spark, source_dir)
+    history.update_rate_history(spark, layout)
+    return history.rate_history(spark, layout)
+
+
+def event_quarantine_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the topic, accept the rejected events that can be mended, and tell what became of each."""
+    layout = _consumer_layout(spark, source_dir, "consumidor_com_reparo")
+    C.consume(spark, _topic_path(source_dir), layout)
+    repair.repair_quarantine(spark, layout)
+    return repair.repaired_lines(spark, layout)
+
+
 def event_table_compaction(spark: SparkSession, source_dir: str, events_per_file: int = 1000) -> DataFrame:
     """Consume the topic into files of ``events_per_file`` events, then rewrite these by publication day."""
     layout = _consumer_layout(spark, source_dir, "consumidor_compactado")

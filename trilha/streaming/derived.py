@@ -24,7 +24,7 @@ def published_day() -> F.Column:
     return utc_date(iso_instant(F.col("publicado_em")))
 
 
-def _catch_up(spark: SparkSession, layout: ConsumerLayout, table: Versions, step: Callable[[DataFrame], DataFrame]) -> None:
+def catch_up(spark: SparkSession, layout: ConsumerLayout, table: Versions, step: Callable[[DataFrame], DataFrame]) -> None:
     """Store what ``step`` makes of the events that ``table`` doesn't cover yet."""
     done, last = table.newest(spark), last_batch(spark, layout)
     if last > done:
@@ -72,7 +72,7 @@ def count_new_events(spark: SparkSession, layout: ConsumerLayout) -> None:
         replaced = met.filter("antes is not null").select("evento_id", "antes.*", F.lit(-1).alias("sinal"))
         return met.drop("antes").withColumn("sinal", F.lit(1)).unionByName(replaced).unionByName(without_id)
 
-    _catch_up(spark, layout, table, step)
+    catch_up(spark, layout, table, step)
 
 
 def daily_state_rates(spark: SparkSession, layout: ConsumerLayout, dim: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def update_current_results(spark: SparkSession, layout: ConsumerLayout, network:
         return lines.groupBy(*_RESULT_KEY).agg(last).select(
             *_RESULT_KEY, "r.publicado", (-F.col("r.antes")).alias("posicao"), "r.taxa_alfabetizacao")
 
-    _catch_up(spark, layout, table, step)
+    catch_up(spark, layout, table, step)
 
 
 def current_results(spark: SparkSession, layout: ConsumerLayout) -> DataFrame:

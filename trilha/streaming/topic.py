@@ -18,6 +18,11 @@ def on_file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = on_file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def split_location(spark: SparkSession, path: str) -> tuple[str, str]:
     """(folder, file glob) of a topic given as a folder or as one file inside it.
 
