@@ -38,3 +38,11 @@ def test_odd_rows_and_missing_labels(spark):
         assert model == (0.0, {})
         assert [r.s for r in odd.select(toxicity.toxicity(F.col("text"), model).score.alias("s")).collect()] == [0.0] * 4
     assert 0.7 < odd.select(toxicity.toxicity(F.col("text"), (-1.0, {"zorg-": 5.0})).score.alias("s")).collect()[3].s <= 1.0
+
+
+def test_positions_fit_the_original_text(spark):
+    # The capital I with a dot becomes two characters when it is lower-cased.
+    text = "İİİ fine. Such a ZORGAK thing. Fine."
+    rows = spark.createDataFrame([(text,)], "text string")
+    (found,) = rows.select(toxicity.toxicity(F.col("text"), (-1.0, {"zorg-": 5.0})).sentences.alias("s")).first().s
+    assert text[found.start:found.end] == " Such a ZORGAK thing"

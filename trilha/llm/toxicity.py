@@ -113,8 +113,8 @@ def toxicity(text: Column, model: tuple[float, dict[str, float]], offending: flo
         scores, found = [], []
         for value in texts.to_pylist():
             none, bad = 1.0, []
-            for match in SENTENCE.finditer((value or "").lower()):
-                words, total = WORD.findall(match[0]), 0.0
+            for match in SENTENCE.finditer(value or ""):
+                words, total = WORD.findall(match[0].lower()), 0.0
                 for word in words:
                     if word not in known:
                         if len(known) >= REMEMBERED:
