@@ -35,12 +35,24 @@ def test_counts_base_score_and_gain_on_held_out_texts(spark, monkeypatch):
 
 def test_class_probabilities_add_up_to_one():
     rng = np.random.default_rng(14)
-    weights = rng.normal(size=(maxent.FEATURES, maxent.CLASSES))
+    weights = rng.normal(size=(maxent.FEATURES + 1, maxent.CLASSES))
     features = maxent.contexts(rng.integers(-1, 50, 30), rng.integers(0, maxent.CLASSES, 30), np.array([10, 11, 30]))
     assert np.allclose(np.exp(maxent.log_softmax(weights, features)).sum(axis=1), 1)
+    features = features.T
     assert (features[0] == features[10]).all() and (features[10] == features[11]).all() and features.max() < maxent.FEATURES
 
 
+def test_gradients_are_summed_by_feature():
+    rng = np.random.default_rng(15)
+    features, pull = rng.integers(0, 50, (4, 300)), rng.normal(size=(300, maxent.CLASSES)).astype(np.float32)
+    rows, sums = maxent.summed(features, pull)
+    plain = np.zeros((maxent.FEATURES + 1, maxent.CLASSES))
+    for token, change in enumerate(pull):
+        for feature in (*features[:, token], maxent.ALWAYS):
+            plain[feature] += change
+    assert sorted(rows) == np.flatnonzero(plain.any(axis=1)).tolist() and np.allclose(sums, plain[rows], atol=1e-4)
+
+
 def test_nothing_to_learn_from(spark):
     docs = corpus(spark)
     assert maxent.score(docs.limit(0), F.lit(True)).count() == 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from trilha.llm.texts import slices, utf8
 #: The token after the last word of each text; no word can contain it.
 END = b"\n"
 CLASSES, FEATURES = 64, 1 << 13
+#: The feature that every token has, after the hashed ones.
+ALWAYS = FEATURES
 #: Words whose counts every worker knows, and words with a context feature of their own.
 COMMON, CONTEXT_WORDS = 50_000, 1000
 #: Distinct words that a counting task holds before it passes them on.
@@ -69,73 +72,106 @@ class Lexicon:
         """0 for the end token, else the class of the last two characters; rare endings share some by length."""
         if word == END:
             return 0
-        return self.endings.get(word.decode()[-2:].encode(), CLASSES - 1 - min(len(word), 24) // 4)
+        ending = word[-2:] if word[-2:].isascii() else word.decode()[-2:].encode()
+        return self.endings.get(ending, CLASSES - 1 - min(len(word), 24) // 4)
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
         """Rank (-1: not common) and class of every token, the end of each text among them, and its words that aren't common."""
         common = np.array([self.class_of(w) for w in self.ranks], np.int64) if not hasattr(self, "_common") else self._common
         self._common = common
-        ranks, classes, rare, ends = [], [], [], []
-        for text in texts:
-            words = tokens(text)
-            rank = np.fromiter((self.ranks.get(w, -1) for w in words), np.int64, len(words))
-            kind = common[rank] if len(common) else np.zeros(len(words), np.int64)
-            unknown = np.flatnonzero(rank < 0).tolist()
-            rare.append([words[i] for i in unknown])
-            kind[unknown] = [self.class_of(w) for w in rare[-1]]
-            ranks.append(rank)
-            classes.append(kind)
-            ends.append(len(words))
-        return np.concatenate(ranks), np.concatenate(classes), np.cumsum(ends), rare
+        cut = [tokens(text) for text in texts]
+        words, ends = list(chain.from_iterable(cut)), np.cumsum([len(c) for c in cut])
+        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(ranks < 0)
+        rare = [words[i] for i in unknown.tolist()]
+        classes = common[ranks] if len(common) else np.zeros(len(words), np.int64)
+        classes[unknown] = [self.class_of(w) for w in rare]
+        bounds = [0, *np.searchsorted(unknown, ends).tolist()]
+        return ranks, classes, ends, [rare[start:stop] for start, stop in zip(bounds, bounds[1:])]
+
+
+def _slots(codes: int, kind: int) -> np.ndarray:
+    """The feature that each code of one kind of context is hashed to."""
+    return (((np.arange(codes) + (kind << 20)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 13)).astype(np.int64)
+
+
+_CODES = CONTEXT_WORDS + CLASSES + 1
+_LAST, _CLASS_PAIR, _SECOND_LAST, _THIRD_LAST = _slots(_CODES, 0), _slots((CLASSES + 1) ** 2, 1), _slots(_CODES, 2), _slots(_CODES, 3)
 
 
 def contexts(ranks: np.ndarray, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hashed features of what stands before each token; nothing reaches beyond the start of its text."""
+    """The four hashed features of what stands before each token, one row each; nothing reaches beyond the start of its text."""
     code = np.where((ranks >= 0) & (ranks < CONTEXT_WORDS), ranks + CLASSES, classes) + 1
-    place = np.arange(len(code)) - np.repeat(np.append(0, ends[:-1]), np.diff(np.append(0, ends)))
-    before = lambda values, n: np.where(place >= n, np.concatenate([np.zeros(n, np.int64), values])[:len(values)], 0)
-    kinds = [before(code, 1), before(classes + 1, 1) * (CLASSES + 1) + before(classes + 1, 2), before(code, 2), before(code, 3)]
-    mixed = [((k + (i << 20)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 13) for i, k in enumerate(kinds)]
-    return np.stack([*mixed, np.zeros(len(code), np.uint64)], axis=1).astype(np.int64)  # feature 0 is always there
+    starts = np.append(0, ends[:-1])
+
+    def before(values: np.ndarray, n: int) -> np.ndarray:
+        moved = np.concatenate([np.zeros(n, np.int64), values])
+        for i in range(n):
+            moved[starts + i] = 0
+        return moved[:len(values)]
+
+    pair = before(classes + 1, 1) * (CLASSES + 1) + before(classes + 1, 2)
+    return np.stack([_LAST[before(code, 1)], _CLASS_PAIR[pair], _SECOND_LAST[before(code, 2)], _THIRD_LAST[before(code, 3)]])
+
+
+def class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The score of every class for each token, kept within what single precision can raise e to."""
+    scores = weights[features[0]]
+    for row in features[1:]:
+        scores += weights[row]
+    scores += weights[ALWAYS]
+    return np.clip(scores, -80, 80, out=scores)
 
 
 def log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features[:, 0]]
-    for column in features.T[1:]:
-        scores += weights[column]
-    scores -= scores.max(axis=1, keepdims=True)
+    """The log-probability of every class for each token."""
+    scores = class_scores(weights, features)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+def summed(features: np.ndarray, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features in use and the sum of ``pull`` over the tokens that have each."""
+    flat = features.ravel()
+    used = np.flatnonzero(np.bincount(flat))
+    place = np.zeros(FEATURES, np.int64)
+    place[used] = np.arange(len(used))
+    place, repeated = place[flat], np.empty(features.shape)
+    sums = np.empty((CLASSES, len(used) + 1), np.float32)
+    for number, column in enumerate(np.ascontiguousarray(pull.T)):
+        repeated[:] = column
+        sums[number, :-1] = np.bincount(place, repeated.ravel(), len(used))
+    sums[:, -1] = pull.sum(axis=0)
+    return np.append(used, ALWAYS), sums.T
+
+
 def train(texts: DataFrame, lexicon: Lexicon, priors: np.ndarray, rounds: int = 2) -> np.ndarray:
     """Class weights after ``rounds`` passes of averaging, each over its own part of ``texts(text)``.
 
-    A task returns its weights in ``FEATURES`` rows, however much it read, and Spark
+    A task returns its weights in one row for each feature, however much it read, and Spark
     averages them by the tokens behind them.
     """
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    weights[0] = np.log(priors)
+    weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
+    weights[ALWAYS] = np.log(priors)
     names = [f"w{i}" for i in range(CLASSES)]
 
     for number in range(rounds):
         def stepped(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = start.copy(), np.full((FEATURES, 1), 1e-3, np.float32), 0
+            own, squares, seen = start.copy(), np.full((FEATURES + 1, 1), 1e-3, np.float32), 0
             for batch in batches:
                 for part in slices(batch, "text", 1 << 21):
                     ranks, classes, ends, _ = lexicon.read(utf8(part["text"]))
                     features = contexts(ranks, classes, ends)
                     for at in range(0, len(classes), BATCH):
-                        block, truth = features[at:at + BATCH], classes[at:at + BATCH]
-                        pull = -np.exp(log_softmax(own, block))
+                        block, truth = features[:, at:at + BATCH], classes[at:at + BATCH]
+                        raised = np.exp(class_scores(own, block))
+                        pull = raised / -raised.sum(axis=1, keepdims=True)
                         pull[np.arange(len(truth)), truth] += 1
-                        flat = block.T.ravel()
-                        rows = np.flatnonzero(np.bincount(flat))
-                        gradient = np.stack([np.bincount(flat, np.tile(p, block.shape[1]))[rows] for p in pull.T], axis=1)
+                        rows, gradient = summed(block, pull)
                         squares[rows] += (gradient ** 2).mean(axis=1, keepdims=True)
                         own[rows] += RATE * gradient / np.sqrt(squares[rows])
                     seen += len(classes)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES, dtype=np.int32)), pa.array(np.full(FEATURES, seen)), *map(pa.array, own.T.copy())],
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1, dtype=np.int32)), pa.array(np.full(FEATURES + 1, seen)), *map(pa.array, own.T.copy())],
                                                  names=["feature", "tokens", *names])
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
@@ -195,9 +231,9 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
             for part in slices(batch, "text", 1 << 21):
                 ranks, classes, ends, rare = lexicon.read(utf8(part["text"]))
                 features, chosen = contexts(ranks, classes, ends), np.zeros(len(classes))
-                for at in range(0, len(classes), 4 * BATCH):
-                    block = log_softmax(weights, features[at:at + 4 * BATCH])
-                    chosen[at:at + 4 * BATCH] = block[np.arange(len(block)), classes[at:at + 4 * BATCH]] / np.log(10)
+                for at in range(0, len(classes), BATCH):
+                    block = log_softmax(weights, features[:, at:at + BATCH])
+                    chosen[at:at + BATCH] = block[np.arange(len(block)), classes[at:at + BATCH]] / np.log(10)
                 is_common, starts = ranks >= 0, np.append(0, ends[:-1])
                 if len(base):
                     chosen[is_common] += within[ranks[is_common]]
