@@ -5,7 +5,9 @@ import time
 
 from pyspark.sql import functions as F
 
+from trilha.operators import events as E
 from trilha.streaming import consumer as C
+from trilha.streaming.latest import latest_per_municipality
 from trilha.streaming.topic import TOPIC_SCHEMA
 
 
@@ -98,6 +100,18 @@ def test_latest_rates_hold_one_row_per_municipality_after_batches_and_a_retry(sp
         assert C.current_rates(spark, layout).count() == 3
 
 
+def test_latest_rates_are_found_without_sorting_every_line(spark):
+    # Made-up lines: an id whose last position comes twice, and one without positions.
+    rows = [("3500001", p % 9, f"e{p % 9}") for p in range(18)] + [("3500002", None, "x")] * 2
+    lines = spark.createDataFrame([(E.ACCEPTED, i, p, e, "t", 1.5, None, None) for i, p, e in rows],
+                                  "estado string, id_municipio string, posicao long, evento_id string, tipo string, "
+                                  "taxa_alfabetizacao double, media_portugues double, gravado_em timestamp")
+    latest = latest_per_municipality(lines)
+    assert sorted((r.id_municipio, r.posicao, r.evento_id, r.eventos) for r in latest.collect()) == [("3500001", 8, "e8", 18), ("3500002", None, None, 2)]
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert " HashAggregate(keys=[id_municipio" in plan
+
+
 def test_replay_rereads_into_fresh_namespace(spark, scratch):
     folder = f"{scratch}/topic"
     land(spark, folder, "a", topic_rows(0, 30))
