@@ -134,6 +134,23 @@ def test_bounded_files(spark, scratch):
     assert sum(r["eventos"] for r in files) == expected_counts(rows)["aceito"]
 
 
+def test_small_files_hold_and_list_every_row(spark, scratch):
+    from trilha.streaming import small_files
+
+    path = f"{scratch}/a b/lote=1"
+    rows = spark.range(25).selectExpr("id", "if(id % 4 = 0, null, timestamp_micros(id * 1000001)) as t", "'é' as s", "id / 2 as x")
+    for count, parts in ((25, 3), (7, 1)):  # the second table replaces the first
+        small_files.write_small_files(rows.where(F.col("id") < count).repartition(parts), path, 4)
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(path)
+        assert stored.dtypes == rows.dtypes and sorted(stored.collect()) == sorted(rows.where(F.col("id") < count).collect())
+        opened = stored.groupBy(F.col("_metadata.file_path")).count().collect()
+        assert sorted(map(tuple, small_files.listed_files(spark, [path]).collect())) == sorted(map(tuple, opened))
+        assert all(r["count"] <= 4 for r in opened) and os.path.exists(f"{path}/_SUCCESS")
+    # No process was started for a file: Spark's own writer would have left a checksum beside each.
+    names = os.listdir(path)
+    assert "part-00000-0000000.parquet" in names and ".part-00000-0000000.parquet.crc" not in names
+
+
 def test_waits_on_empty_folder_then_stops_when_idle(spark, scratch):
     folder = f"{scratch}/not-yet"
     layout = C.ConsumerLayout(f"{scratch}/out")
